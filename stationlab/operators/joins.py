@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (countries, states) are small by nature; the station list
+# grows slowly. These bounds keep a broadcast well under executor memory.
+LOOKUP_MAX_ROWS = 100_000
+STATIONS_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check is a bounded count (it stops reading after ``max_rows + 1``
+    rows). Beyond the bound the table is returned unmarked and Spark plans a
+    shuffle join, with AQE free to split skewed partitions.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
