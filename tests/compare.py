@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 
@@ -13,6 +12,7 @@ TABLES = ("daily", "daily_updates", "station_lines", "inventory_lines", "country
 
 
 def duckdb_rows(root: str, sql: str):
+    """Run ``sql`` over the folder's tables registered as views under their names."""
     con = duckdb.connect()
     con.execute("set TimeZone = 'UTC'")
     for t in TABLES:
@@ -22,19 +22,15 @@ def duckdb_rows(root: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0 or math.isinf(v):
-            return v + 0.0
-        # Round to significant digits so large and small values compare alike.
-        scale = digits + 3 - int(math.floor(math.log10(abs(v))))
-        return round(v, min(scale, digits)) + 0.0
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v) if isinstance(v, float) else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -42,22 +38,40 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, bool):
-        return v
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalized(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _coarse(v):
+    """A sort key that rounds floats to a few significant digits."""
+    if isinstance(v, float):
+        if math.isnan(v) or math.isinf(v) or v == 0:
+            return (1, str(v))
+        return (1, f"{v:.4g}")
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0 if v is None else 3, "" if v is None else str(v))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def diff(spark_rows, duck_rows, digits: int = 6, show: int = 5) -> str | None:
-    """None when equal as multisets (after rounding), else a short description."""
-    a, b = normalized(spark_rows, digits), normalized(duck_rows, digits)
-    if a == b:
+def diff(spark_rows, duck_rows, rel: float = 1e-9, show: int = 5) -> str | None:
+    """None when both are the same multiset of rows (floats within ``rel``), else a summary."""
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=lambda r: tuple(map(_coarse, r)))
+    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=lambda r: tuple(map(_coarse, r)))
+    if len(a) != len(b):
+        return f"spark rows {len(a)}, sql rows {len(b)}; spark head {a[:show]}; sql head {b[:show]}"
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    if not bad:
         return None
-    only_a = list((a - b).elements())[:show]
-    only_b = list((b - a).elements())[:show]
-    return (f"spark rows {sum(a.values())}, sql rows {sum(b.values())}; "
-            f"only in spark: {only_a}; only in sql: {only_b}")
+    return f"{len(bad)} of {len(a)} rows differ; first: {bad[:show]}"
