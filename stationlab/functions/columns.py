@@ -16,6 +16,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A calendar day written as yyyyMMdd.
 DATE_PATTERN = r"^[0-9]{8}$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+ASCII_WHITESPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,16 +46,27 @@ def parse_integer(c: Column | str) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def strip_whitespace(c: Column | str) -> Column:
+    """Remove leading and trailing ASCII white space."""
+    return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
+
+
 def parse_value(c: Column | str) -> Column:
     """Observation value text to double after removing surrounding white space."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return parse_decimal(stripped)
+    return parse_decimal(strip_whitespace(c))
 
 
 def observation_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day."""
+    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day.
+
+    Eight digits are rearranged into ISO form and cast, which uses Spark's
+    built-in date parser (faster than a pattern-based formatter); the cast
+    yields NULL for days that do not exist, such as 20200230.
+    """
     text = _col(c)
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyyMMdd"))
+    iso = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
+                   F.substring(text, 7, 2))
+    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("date"))
 
 
 def observation_year(c: Column | str) -> Column:

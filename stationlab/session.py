@@ -88,3 +88,16 @@ def stream_source(path: str) -> tuple[str, str | None]:
     if os.path.isfile(trimmed):
         return os.path.dirname(trimmed), os.path.basename(trimmed)
     return trimmed, None
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage of iterative jobs like a reliable checkpoint, but
+    computes the input a single time (an RDD checkpoint recomputes it when
+    saving unless it was cached). Every call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

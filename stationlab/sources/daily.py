@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stationlab.functions.columns import observation_date, observation_year, parse_value
+from stationlab.functions.columns import (observation_date, observation_year, parse_value,
+                                          strip_whitespace)
 
 RAW_COLUMNS = ("id", "date", "element", "value", "measurement_flag", "quality_flag",
                "source_flag", "observation_time")
@@ -71,7 +72,7 @@ def invalid_reason(raw_value: str = "value", parsed_value: str = "parsed_value",
     The first failing rule wins: a date that is not a calendar day, then a
     missing value, then a value that is not a number.
     """
-    blank = F.col(raw_value).isNull() | (F.regexp_replace(F.col(raw_value), r"\s", "") == "")
+    blank = F.col(raw_value).isNull() | (strip_whitespace(raw_value) == "")
     return (F.when(F.col(parsed_date).isNull(), F.lit("bad_date"))
             .when(blank, F.lit("missing_value"))
             .when(F.col(parsed_value).isNull(), F.lit("bad_value")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 
@@ -65,10 +66,28 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+def _rounded(v):
+    if isinstance(v, float) and v == v and v not in (float("inf"), float("-inf")) and v != 0:
+        return float(f"{v:.12g}")
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
+    return v
+
+
 def diff(spark_rows, duck_rows, rel: float = 1e-9, show: int = 5) -> str | None:
     """None when both are the same multiset of rows (floats within ``rel``), else a summary."""
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=lambda r: tuple(map(_coarse, r)))
-    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=lambda r: tuple(map(_coarse, r)))
+    norm_a = [tuple(_norm(v) for v in r) for r in spark_rows]
+    norm_b = [tuple(_norm(v) for v in r) for r in duck_rows]
+    if len(norm_a) == len(norm_b) and (
+            Counter(tuple(map(_rounded, r)) for r in norm_a)
+            == Counter(tuple(map(_rounded, r)) for r in norm_b)):
+        return None
+    return _tolerant_diff(norm_a, norm_b, rel, show)
+
+
+def _tolerant_diff(norm_a, norm_b, rel: float, show: int) -> str | None:
+    a = sorted(norm_a, key=lambda r: tuple(map(_coarse, r)))
+    b = sorted(norm_b, key=lambda r: tuple(map(_coarse, r)))
     if len(a) != len(b):
         return f"spark rows {len(a)}, sql rows {len(b)}; spark head {a[:show]}; sql head {b[:show]}"
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
