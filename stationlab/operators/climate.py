@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.constants import RAINFALL_CLASSES, TEMPERATURE_ELEMENTS
-from stationlab.operators.joins import broadcast_if_small
+from stationlab.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 
 
 def _station_yearly_mean(daily: DataFrame, element: str, name: str) -> DataFrame:
@@ -190,3 +190,98 @@ def world_rainfall_map(average: DataFrame, regions: DataFrame, n: int = RAINFALL
     classified = rainfall_classes(average, n)
     return match_country_names(classified, regions).select(
         "country_name", "average_rainfall", "region_id", "region_name", "match_status", "class")
+
+
+def _safe_mean(total, n):
+    return F.when(n > 0, total / n)
+
+
+def station_monthly_anomalies(daily: DataFrame) -> DataFrame:
+    """Monthly mean TMAX and TMIN per station, next to the station's long-term
+    mean for that calendar month and the difference between them.
+
+    Observations are summed per station, year and month first (map-side), so
+    the climatology window over a station's calendar month sees one row per
+    year: no window group grows with the number of observations. The
+    long-term mean weights every observation once.
+    """
+    def total(e):
+        return F.sum(F.when(F.col("element") == e, F.col("value")))
+
+    def count(e):
+        return F.count_if(F.col("element") == e)
+
+    monthly = (daily.where(F.col("element").isin(*TEMPERATURE_ELEMENTS)
+                           & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+               .groupBy("id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+               .agg(total("TMAX").alias("_xs"), count("TMAX").alias("_xn"),
+                    total("TMIN").alias("_ns"), count("TMIN").alias("_nn")))
+    w = Window.partitionBy("id", "month")
+    mean_tmax = _safe_mean(F.col("_xs"), F.col("_xn"))
+    mean_tmin = _safe_mean(F.col("_ns"), F.col("_nn"))
+    clim_tmax = _safe_mean(F.sum("_xs").over(w), F.sum("_xn").over(w))
+    clim_tmin = _safe_mean(F.sum("_ns").over(w), F.sum("_nn").over(w))
+    return (monthly.select("id", "year", "month", mean_tmax.alias("mean_tmax"),
+                           mean_tmin.alias("mean_tmin"), clim_tmax.alias("clim_tmax"),
+                           clim_tmin.alias("clim_tmin"))
+            .withColumn("tmax_anomaly", F.col("mean_tmax") - F.col("clim_tmax"))
+            .withColumn("tmin_anomaly", F.col("mean_tmin") - F.col("clim_tmin")))
+
+
+def snow_season_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """First and last day with snow on the ground, snow-cover days and total
+    snowfall per station and winter season.
+
+    A northern-hemisphere season runs from 1 July to 30 June and is named by
+    the year it starts in; a station whose listed sites all lie south of the
+    equator uses the calendar year, which holds its whole winter. Unlisted
+    stations count as northern. SNWD is the snow depth, SNOW the day's
+    snowfall; only parsed values count.
+
+    Rows are first reduced to one per station-day, then joined with the
+    station hemisphere (a bounded lookup, broadcast after a size check) on
+    the map side, and summed per season.
+    """
+    per_day = (daily.where(F.col("element").isin("SNOW", "SNWD") & F.col("obs_date").isNotNull()
+                           & F.col("value").isNotNull())
+               .groupBy("id", "obs_date")
+               .agg(F.max(F.when(F.col("element") == "SNWD", F.col("value"))).alias("depth"),
+                    F.sum(F.when(F.col("element") == "SNOW", F.col("value"))).alias("snowfall")))
+    hemisphere = broadcast_if_small(
+        stations.where(F.col("id").isNotNull()).groupBy("id")
+        .agg((F.max("latitude") < 0).alias("southern")), STATIONS_MAX_ROWS)
+    year, month = F.year("obs_date"), F.month("obs_date")
+    season = (F.when(F.col("southern"), year).when(month >= 7, year).otherwise(year - 1))
+    covered = F.col("depth") > 0
+    return (per_day.join(hemisphere, "id", "left").withColumn("season", season)
+            .groupBy("id", "season")
+            .agg(F.min(F.when(covered, F.col("obs_date"))).alias("first_snow_day"),
+                 F.max(F.when(covered, F.col("obs_date"))).alias("last_snow_day"),
+                 F.count_if(covered).alias("snow_cover_days"),
+                 F.sum("snowfall").alias("total_snowfall")))
+
+
+def station_record_days(daily: DataFrame) -> DataFrame:
+    """Days on which a station beat every earlier TMAX high or TMIN low.
+
+    A day's TMAX is its highest reported value and its TMIN its lowest. A
+    record needs an earlier day to beat, so a station's first day is not
+    one, and ties with the standing record are not records. The running
+    record is a window over each station's earlier days; reducing rows to
+    one per station, element and day before it (map-side, so repeated rows
+    of a busy station collapse before the shuffle) bounds each window group
+    by the number of days on record.
+    """
+    is_tmax = F.col("element") == "TMAX"
+    per_day = (daily.where(F.col("element").isin(*TEMPERATURE_ELEMENTS)
+                           & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+               .groupBy("id", "element", "obs_date")
+               .agg(F.when(is_tmax, F.max("value")).otherwise(F.min("value")).alias("value")))
+    earlier = (Window.partitionBy("id", "element").orderBy("obs_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    previous = F.when(is_tmax, F.max("value").over(earlier)).otherwise(F.min("value").over(earlier))
+    beaten = F.when(is_tmax, F.col("value") > F.col("previous_record")).otherwise(
+        F.col("value") < F.col("previous_record"))
+    return (per_day.withColumn("previous_record", previous)
+            .where(F.col("previous_record").isNotNull() & beaten)
+            .select("id", "element", "obs_date", "value", "previous_record"))

@@ -128,3 +128,28 @@ def country_coverage_summary(daily: DataFrame, stations: DataFrame, countries: D
         F.coalesce("stations_reporting", F.lit(0)).alias("stations_reporting"),
         F.coalesce("observations", F.lit(0)).alias("observations"),
         "first_year", "last_year")
+
+
+def network_coverage_by_country(stations: DataFrame, daily: DataFrame) -> DataFrame:
+    """Listed and reporting stations per country and network (GSN, HCN, CRN).
+
+    A station belongs to GSN by its GSN flag and to HCN or CRN by its
+    HCN/CRN flag; it reports when the daily table has any row for it. The
+    daily side is reduced to its distinct station ids (map-side) and meets
+    the station-network pairs, a bounded table broadcast after a size
+    check, so the observations are never shuffled in full.
+    """
+    networks = F.array(F.when(F.col("gsn_flag") == "GSN", F.lit("GSN")),
+                       F.when(F.col("hcn_crn_flag") == "HCN", F.lit("HCN")),
+                       F.when(F.col("hcn_crn_flag") == "CRN", F.lit("CRN")))
+    members = (stations.where(F.col("id").isNotNull())
+               .select("id", "country_code", F.explode(networks).alias("network"))
+               .where(F.col("network").isNotNull()).distinct())
+    listed = members.groupBy("country_code", "network").agg(F.count(F.lit(1)).alias("stations"))
+    reporting_ids = daily.select("id").distinct()
+    reporting = (reporting_ids.join(broadcast_if_small(members, STATIONS_MAX_ROWS), "id", "inner")
+                 .groupBy("country_code", "network")
+                 .agg(F.count(F.lit(1)).alias("reporting_stations")))
+    return (listed.join(reporting, ["country_code", "network"], "left")
+            .select("country_code", "network", "stations",
+                    F.coalesce("reporting_stations", F.lit(0)).alias("reporting_stations")))

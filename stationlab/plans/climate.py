@@ -178,3 +178,75 @@ select k.country_name, k.average_rainfall, r.region_id, r.region_name,
        k.class
 from k full outer join map_regions r on {_name_key_sql("k.country_name")} = {_name_key_sql("r.region_name")}
 """
+
+
+def station_monthly_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean TMAX/TMIN per station minus its long-term mean for that month."""
+    return cl_ops.station_monthly_anomalies(tables.daily(spark, root))
+
+
+STATION_MONTHLY_ANOMALIES_SQL = with_parsed("""
+, monthly as (
+  select id, year(obs_date) as year, month(obs_date) as month,
+         sum(value) filter (where element = 'TMAX') as xs, count(*) filter (where element = 'TMAX') as xn,
+         sum(value) filter (where element = 'TMIN') as ns, count(*) filter (where element = 'TMIN') as nn
+  from pdaily where element in ('TMAX', 'TMIN') and obs_date is not null and value is not null
+  group by 1, 2, 3),
+clim as (
+  select id, month, case when sum(xn) > 0 then sum(xs) / sum(xn) end as clim_tmax,
+         case when sum(nn) > 0 then sum(ns) / sum(nn) end as clim_tmin
+  from monthly group by 1, 2)
+select m.id, m.year, m.month,
+       case when xn > 0 then xs / xn end as mean_tmax, case when nn > 0 then ns / nn end as mean_tmin,
+       c.clim_tmax, c.clim_tmin,
+       case when xn > 0 then xs / xn end - c.clim_tmax as tmax_anomaly,
+       case when nn > 0 then ns / nn end - c.clim_tmin as tmin_anomaly
+from monthly m join clim c on c.id = m.id and c.month = m.month
+""".replace("\n, monthly", ", monthly", 1), "pdaily")
+
+
+def snow_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Snow-cover days, first and last snow day and total snowfall per station and season."""
+    return cl_ops.snow_season_summary(tables.daily(spark, root), tables.stations(spark, root))
+
+
+SNOW_SEASON_SUMMARY_SQL = with_parsed("""
+, hemisphere as (select id, max(latitude) < 0 as southern from pstations where id is not null group by id),
+days as (
+  select id, obs_date, max(value) filter (where element = 'SNWD') as depth,
+         sum(value) filter (where element = 'SNOW') as snowfall
+  from pdaily where element in ('SNOW', 'SNWD') and obs_date is not null and value is not null
+  group by 1, 2)
+select d.id,
+       case when coalesce(h.southern, false) then year(d.obs_date)
+            when month(d.obs_date) >= 7 then year(d.obs_date) else year(d.obs_date) - 1 end as season,
+       min(d.obs_date) filter (where d.depth > 0) as first_snow_day,
+       max(d.obs_date) filter (where d.depth > 0) as last_snow_day,
+       count(*) filter (where d.depth > 0) as snow_cover_days,
+       sum(d.snowfall) as total_snowfall
+from days d left join hemisphere h on h.id = d.id group by 1, 2
+""".replace("\n, hemisphere", ", hemisphere", 1), "pstations", "pdaily")
+
+
+def station_record_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days that set a new TMAX high or TMIN low for their station."""
+    return cl_ops.station_record_days(tables.daily(spark, root))
+
+
+STATION_RECORD_DAYS_SQL = with_parsed("""
+, days as (
+  select id, element, obs_date,
+         case when element = 'TMAX' then max(value) else min(value) end as value
+  from pdaily where element in ('TMAX', 'TMIN') and obs_date is not null and value is not null
+  group by 1, 2, 3),
+running as (
+  select *, case when element = 'TMAX'
+                 then max(value) over (partition by id, element order by obs_date
+                                       rows between unbounded preceding and 1 preceding)
+                 else min(value) over (partition by id, element order by obs_date
+                                       rows between unbounded preceding and 1 preceding) end as previous_record
+  from days)
+select id, element, obs_date, value, previous_record from running
+where previous_record is not null
+  and ((element = 'TMAX' and value > previous_record) or (element = 'TMIN' and value < previous_record))
+""".replace("\n, days", ", days", 1), "pdaily")

@@ -246,3 +246,18 @@ left join pcountries c on c.code = k.country_code
 left join listed l on l.country_code = k.country_code
 left join rep r on r.country_code = k.country_code
 """.replace("\n, codes", ", codes", 1), "pcountries", "pstations", "pdaily")
+
+
+def network_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Listed and reporting GSN, HCN and CRN stations per country."""
+    return st_ops.network_coverage_by_country(tables.stations(spark, root), tables.daily_raw(spark, root))
+
+
+NETWORK_COVERAGE_BY_COUNTRY_SQL = with_parsed("""
+, members as (
+  select distinct id, country_code, 'GSN' as network from pstations where id is not null and gsn_flag = 'GSN'
+  union select distinct id, country_code, hcn_crn_flag from pstations
+  where id is not null and hcn_crn_flag in ('HCN', 'CRN'))
+select m.country_code, m.network, count(*) as stations, count(r.id) as reporting_stations
+from members m left join (select distinct id from daily) r on r.id = m.id group by 1, 2
+""".replace("\n, members", ", members", 1), "pstations")
