@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number in ASCII digits: optional sign, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# An integer in ASCII digits with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A calendar day written as yyyyMMdd.
-DATE_PATTERN = r"^[0-9]{8}$"
+# The ASCII digits.
+ASCII_DIGITS = "0123456789"
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_WHITESPACE = " \t\n\u000b\f\r"
 
@@ -30,20 +26,32 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def only_chars(c: Column | str, allowed: str) -> Column:
+    """True when every character of the text is one of ``allowed``.
+
+    A character-set test by ``translate`` is a fraction of the cost of a
+    regular expression per row.
+    """
+    return F.translate(_col(c), allowed, "") == ""
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Text to double when it is a plain decimal number, else NULL.
 
-    The pattern check keeps out NaN, Infinity, exponents and non-ASCII
-    digits, which a bare cast would accept or reject depending on the JVM.
+    A plain decimal is an optional sign, ASCII digits and an optional
+    fraction (``12``, ``-0.5``, ``12.``, ``.5``). Restricting the text to
+    digits, signs and points keeps out NaN, Infinity, exponents, type
+    suffixes and non-ASCII digits; among such texts the cast accepts exactly
+    the plain decimals and yields NULL for the rest (``1-2``, ``.``, ``+``).
     """
     text = _col(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(only_chars(text, ASCII_DIGITS + "+-."), text.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:
-    """Text to int when it is a plain integer, else NULL."""
+    """Text to int when it is a plain integer (optional sign, ASCII digits), else NULL."""
     text = _col(c)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return F.when(only_chars(text, ASCII_DIGITS + "+-"), text.try_cast("int"))
 
 
 def strip_whitespace(c: Column | str) -> Column:
@@ -56,23 +64,46 @@ def parse_value(c: Column | str) -> Column:
     return parse_decimal(strip_whitespace(c))
 
 
-def observation_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day.
+def date_number(c: Column | str) -> Column:
+    """``yyyyMMdd`` text as the integer yyyymmdd when it is eight ASCII digits, else NULL."""
+    text = _col(c)
+    return F.when((F.length(text) == 8) & only_chars(text, ASCII_DIGITS), text.try_cast("int"))
+
+
+def date_from_number(n: Column | str) -> Column:
+    """A yyyymmdd integer to a date; NULL unless it is a real calendar day.
 
-    Eight digits are rearranged into ISO form and cast, which uses Spark's
-    built-in date parser (faster than a pattern-based formatter); the cast
-    yields NULL for days that do not exist, such as 20200230.
+    The day is built from its integer parts behind a month-length check
+    (so 20200230 and month 13 are NULL), which costs a fraction of casting
+    rearranged text to a date for every row.
     """
-    text = _col(c)
-    iso = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
-                   F.substring(text, 7, 2))
-    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("date"))
+    n = _col(n)
+    y, m, d = (n / 10000).cast("int"), (n % 10000 / 100).cast("int"), (n % 100).cast("int")
+    month_days = (F.when(m == 2, F.when(is_leap_year(y), F.lit(29)).otherwise(F.lit(28)))
+                  .when(m.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
+    real = n.isNotNull() & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+    return F.when(real, F.make_date(y, m, d))
+
+
+def observation_date(c: Column | str) -> Column:
+    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day."""
+    return date_from_number(date_number(c))
 
 
 def observation_year(c: Column | str) -> Column:
-    """First four characters of the date text as an int; NULL unless digits."""
+    """First four characters of the date text as an int; NULL unless four digits."""
     head = F.substring(_col(c), 1, 4)
-    return F.when(head.rlike(r"^[0-9]{4}$"), head.try_cast("int"))
+    return F.when((F.length(head) == 4) & only_chars(head, ASCII_DIGITS), head.try_cast("int"))
+
+
+def year_from_number(n: Column | str, text: Column | str) -> Column:
+    """The year of a date given both as yyyymmdd number and as text.
+
+    Equal to ``observation_year(text)``, but read from the number whenever
+    the text is eight digits, which is nearly always.
+    """
+    n = _col(n)
+    return F.when(n.isNotNull(), (n / 10000).cast("int")).otherwise(observation_year(text))
 
 
 def country_code(c: Column | str) -> Column:
@@ -80,8 +111,12 @@ def country_code(c: Column | str) -> Column:
     return F.substring(_col(c), 1, 2)
 
 
+def is_leap_year(year: Column | str) -> Column:
+    """True in leap years of the Gregorian calendar."""
+    y = _col(year)
+    return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+
+
 def days_in_year(year: Column | str) -> Column:
     """366 in leap years of the Gregorian calendar, else 365."""
-    y = _col(year)
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return F.when(leap, F.lit(366)).otherwise(F.lit(365))
+    return F.when(is_leap_year(year), F.lit(366)).otherwise(F.lit(365))

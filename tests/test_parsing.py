@@ -78,6 +78,18 @@ def test_value_parsing(spark):
     assert got == [1.5, None, 12.0, 30.0, None, None, -9999.0, None, None, None, 7.0, None]
 
 
+def test_signs_points_and_suffixes(spark):
+    values = [".5", "-.5", "+.5", ".", "+", "-", "1-2", "1.2.3", "--1", "1e3", "1d", "0x10", "\t-3\n"]
+    got = [r.value for r in daily_source.parse_daily(_raw(spark, values)).collect()]
+    assert got == [0.5, -0.5, 0.5, None, None, None, None, None, None, None, None, None, -3.0]
+
+
+def test_date_with_trailing_line_break_is_not_a_day(spark):
+    rows = daily_source.parse_daily(_raw(spark, ["1"] * 3, ["20200101\n", " 20200101", "2020-1-1"])).collect()
+    assert [r.obs_date for r in rows] == [None, None, None]
+    assert [r.year for r in rows] == [2020, None, 2020]
+
+
 def test_dates_and_years(spark):
     dates = ["20200229", "20200230", "2021011", "abcd0101", "20191231"]
     rows = daily_source.parse_daily(_raw(spark, ["1"] * 5, dates)).collect()
