@@ -160,13 +160,21 @@ def duplicate_observation_keys(daily_raw: DataFrame) -> DataFrame:
 
     ``identical`` compares all eight raw columns with min/max per column,
     which aggregates partially before the shuffle, unlike collecting rows.
+    Text min/max runs as a sort aggregate, so a cheap count-only pass first
+    finds the repeated keys and only their rows reach the full comparison;
+    Spark broadcasts that key set only when its measured size allows.
     """
-    parsed = daily_raw.withColumn("parsed_value", parse_value("value"))
+    keys = ["id", "date", "element"]
+    repeated = (daily_raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") >= 2).select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    parsed = (daily_raw.join(repeated, same_key, "left_semi")
+              .withColumn("parsed_value", parse_value("value")))
     checks = [_all_equal(c) for c in RAW_COLUMNS[3:]]
     identical = checks[0]
     for c in checks[1:]:
         identical = identical & c
-    return (parsed.groupBy("id", "date", "element")
+    return (parsed.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("parsed_value").alias("distinct_values"),
                  identical.alias("identical"))

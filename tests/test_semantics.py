@@ -155,3 +155,18 @@ def test_no_python_evaluation_in_plans(spark, data_dir):
     df = plans.country_temperature_trend(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_duplicate_keys_group_null_keys_and_compare_all_columns(spark):
+    rows = [("A", "20200101", "TMAX", "1", None, None, "S", None),
+            ("A", "20200101", "TMAX", "1", None, None, "S", None),
+            ("A", "20200102", "TMAX", "1", None, None, "S", None),
+            ("A", "20200102", "TMAX", "1.0", None, None, "S", None),
+            ("A", "20200103", "TMAX", "2", None, None, "S", None),
+            (None, "20200104", "TMAX", "x", None, None, "S", None),
+            (None, "20200104", "TMAX", "y", None, "Q", "S", None)]
+    raw = spark.createDataFrame(rows, RAW_DAILY_SCHEMA)
+    got = {(r.id, r.date): (r.rows, r.distinct_values, r.identical)
+           for r in observations.duplicate_observation_keys(raw).collect()}
+    assert got == {("A", "20200101"): (2, 1, True), ("A", "20200102"): (2, 1, False),
+                   (None, "20200104"): (2, 0, False)}
