@@ -64,30 +64,19 @@ def parse_value(c: Column | str) -> Column:
     return parse_decimal(strip_whitespace(c))
 
 
-def date_number(c: Column | str) -> Column:
-    """``yyyyMMdd`` text as the integer yyyymmdd when it is eight ASCII digits, else NULL."""
-    text = _col(c)
-    return F.when((F.length(text) == 8) & only_chars(text, ASCII_DIGITS), text.try_cast("int"))
-
-
-def date_from_number(n: Column | str) -> Column:
-    """A yyyymmdd integer to a date; NULL unless it is a real calendar day.
+def observation_date(c: Column | str) -> Column:
+    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day.
 
-    The day is built from its integer parts behind a month-length check
-    (so 20200230 and month 13 are NULL), which costs a fraction of casting
-    rearranged text to a date for every row.
+    Eight ASCII digits are rearranged into ISO form and cast, which uses
+    Spark's built-in date parser; the cast yields NULL for days that do not
+    exist, such as 20200230. The expression refers only to the text column,
+    so when Catalyst copies it into a pushed-down filter nothing is
+    recomputed many times over.
     """
-    n = _col(n)
-    y, m, d = (n / 10000).cast("int"), (n % 10000 / 100).cast("int"), (n % 100).cast("int")
-    month_days = (F.when(m == 2, F.when(is_leap_year(y), F.lit(29)).otherwise(F.lit(28)))
-                  .when(m.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
-    real = n.isNotNull() & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
-    return F.when(real, F.make_date(y, m, d))
-
-
-def observation_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` text to a date; NULL unless it is a real calendar day."""
-    return date_from_number(date_number(c))
+    text = _col(c)
+    iso = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
+                   F.substring(text, 7, 2))
+    return F.when((F.length(text) == 8) & only_chars(text, ASCII_DIGITS), iso.try_cast("date"))
 
 
 def observation_year(c: Column | str) -> Column:
@@ -96,16 +85,6 @@ def observation_year(c: Column | str) -> Column:
     return F.when((F.length(head) == 4) & only_chars(head, ASCII_DIGITS), head.try_cast("int"))
 
 
-def year_from_number(n: Column | str, text: Column | str) -> Column:
-    """The year of a date given both as yyyymmdd number and as text.
-
-    Equal to ``observation_year(text)``, but read from the number whenever
-    the text is eight digits, which is nearly always.
-    """
-    n = _col(n)
-    return F.when(n.isNotNull(), (n / 10000).cast("int")).otherwise(observation_year(text))
-
-
 def country_code(c: Column | str) -> Column:
     """First two characters of a station ID."""
     return F.substring(_col(c), 1, 2)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stationlab.functions.columns import (date_from_number, date_number, parse_value,
-                                          strip_whitespace, year_from_number)
+from stationlab.functions.columns import (observation_date, observation_year, parse_value,
+                                          strip_whitespace)
 
 RAW_COLUMNS = ("id", "date", "element", "value", "measurement_flag", "quality_flag",
                "source_flag", "observation_time")
@@ -52,23 +52,14 @@ def parse_daily(raw: DataFrame) -> DataFrame:
     it is a plain decimal after removing surrounding white space; sentinels
     such as -9999 stay values.
     """
-    return _with_date_number(raw).select(
+    return raw.select(
         "id", "date", "element", parse_value("value").alias("value"),
         "measurement_flag", "quality_flag", "source_flag", "observation_time",
-        date_from_number("_ymd").alias("obs_date"),
-        year_from_number("_ymd", "date").alias("year"),
+        observation_date("date").alias("obs_date"),
+        observation_year("date").alias("year"),
     )
 
 
-def _with_date_number(raw: DataFrame) -> DataFrame:
-    """Raw columns plus the date text read once as a yyyymmdd number.
-
-    Day and year both derive from it; as its own projection it is computed
-    once per row rather than once per use.
-    """
-    return raw.select(*RAW_COLUMNS, date_number("date").alias("_ymd"))
-
-
 def read_daily(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Parsed daily observations from a raw Parquet table."""
     return parse_daily(read_daily_raw(spark, path))
@@ -89,10 +80,10 @@ def invalid_reason(raw_value: str = "value", parsed_value: str = "parsed_value",
 
 def classify_daily(raw: DataFrame) -> DataFrame:
     """Raw rows with parsed columns and a ``reason`` column (NULL when valid)."""
-    return (_with_date_number(raw).select(
-                *RAW_COLUMNS, parse_value("value").alias("parsed_value"),
-                date_from_number("_ymd").alias("obs_date"),
-                year_from_number("_ymd", "date").alias("year"))
+    return (raw.select(*RAW_COLUMNS,
+                       parse_value("value").alias("parsed_value"),
+                       observation_date("date").alias("obs_date"),
+                       observation_year("date").alias("year"))
             .withColumn("reason", invalid_reason()))
 
 
