@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from stationlab.operators import geo
+from stationlab.operators import geo, graph
+from stationlab.session import materialize
 
 SCHEMA = ("id string, latitude double, longitude double, elevation double, state string, name string, "
           "gsn_flag string, hcn_crn_flag string, wmo_id string, country_code string")
@@ -106,11 +107,20 @@ def test_colocated_groups_match_union_find(spark, stations):
     assert got == expected
 
 
-def test_chained_components(spark):
-    edges = spark.createDataFrame([(f"v{i:02d}", f"v{i + 1:02d}") for i in range(12)] + [("a", "b")],
-                                  "id1 string, id2 string")
-    got = {r.id: r.group_id for r in geo.connected_components(edges).collect()}
-    assert all(got[f"v{i:02d}"] == "v00" for i in range(13)) and got["b"] == "a"
+def test_long_shuffled_chain_is_one_component(spark, monkeypatch):
+    writes = []
+
+    def counted(df, name):
+        writes.append(name)
+        return materialize(df, name)
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    ids = [f"v{i:04d}" for i in range(1000)]
+    random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), ("a", "b"), ("c", "c"), (None, "d")], "id1 string, id2 string")
+    got = {r.id: r.group_id for r in graph.connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(ids, "v0000"), "a": "a", "b": "a"}
+    assert len(writes) < 30
 
 
 def test_country_pairs_and_sample(spark):
