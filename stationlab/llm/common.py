@@ -65,6 +65,36 @@ def segment_reduce(ufunc: np.ufunc, values: np.ndarray, offsets: np.ndarray, emp
     return out
 
 
+BLANK = np.array([b in (9, 10, 11, 12, 13, 32) for b in range(256)])
+POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
+
+
+def mix(code: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit codes so that every bit depends on every other."""
+    code = (code ^ (code >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    code = (code ^ (code >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return code ^ (code >> np.uint64(32))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of a block of texts, and the number of words before each text.
+
+    Words stand between blanks, tabs and line ends.
+    """
+    inside = ~BLANK[data]
+    if not inside.any():
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    first[begins] |= inside[begins]
+    starts = np.flatnonzero(first)
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))
+    letters = np.where(inside, data.astype(np.uint64) + np.uint64(1), np.uint64(0))[starts[0]:]
+    words = np.add.reduceat(letters * POWERS[place & 255], starts - starts[0])
+    return mix(words), np.searchsorted(starts, offsets)
+
+
 def logistic_fit(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept that turn margins into probabilities (Platt scaling by Newton steps).
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from .common import fold_of, logistic_fit, sample_rows, text_blocks
+from .common import fold_of, logistic_fit, sample_rows, text_blocks, word_hashes
 from .linear import fit_hinge
 
 BUCKETS = 1 << 17
@@ -25,8 +25,6 @@ FIT_ROWS = 6000
 # What a byte is in the outline: a capital, a small letter, a digit, a blank, or itself.
 OUTLINE = np.array([65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b > 127 else 48 if 48 <= b <= 57
                     else 32 if b in (9, 11, 12, 13, 32) else b for b in range(256)], np.uint32)
-BLANK = np.array([b in (9, 10, 11, 12, 13, 32) for b in range(256)])
-POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
 
 
 def mixed(code: np.ndarray, kind: int) -> np.ndarray:
@@ -57,17 +55,13 @@ def text_features(text: np.ndarray) -> np.ndarray:
     outline = outline[np.r_[True, (outline[1:] != outline[:-1]) | (outline[1:] < 48) & (outline[1:] != 32)]]
     for order in (2, 4, 6):
         seen[mixed(ngrams(outline, order), 8 + order)] = True
-    inside = ~BLANK[text]
-    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
-    if len(starts):
-        place = np.arange(len(text)) - np.repeat(starts, np.diff(np.r_[starts, len(text)])) if not starts[0] else \
-            np.arange(len(text)) - np.r_[np.zeros(starts[0], int), np.repeat(starts, np.diff(np.r_[starts, len(text)]))]
-        words = np.add.reduceat(np.where(inside, text * POWERS[place % 64], 0).astype(np.uint32), starts)
+    words = word_hashes(text, np.array([0, len(text)]))[0].astype(np.uint32)
+    if len(words):
         seen[mixed(words, 20)] = True
         repeats = [np.r_[np.zeros(lag, bool), words[lag:] == words[:-lag]][:len(words)].astype(np.uint32)
                    for lag in (1, 2)]
         seen[mixed(ngrams(repeats[0] + 2 * repeats[1], 3), 21)] = True
-        seen[mixed(np.array([len(starts).bit_length()], np.uint32), 22)] = True
+        seen[mixed(np.array([len(words).bit_length()], np.uint32), 22)] = True
     return np.flatnonzero(seen)
 
 
