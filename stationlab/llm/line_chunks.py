@@ -60,9 +60,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     codes = (candidates(False).groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("code"))
     suspects = materialize(candidates(True).join(codes, "code", "left_semi"), "repeated-chunks")
-    # Grouping by the text itself is the comparison of bytes.
-    first = suspects.groupBy("code", "chunk").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    # Grouping by the text itself is the comparison of bytes. The result is stored
+    # so that Spark can split a very common chunk when it joins it back.
+    first = materialize(suspects.groupBy("code", "chunk").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "first-chunks")
     found = suspects.join(first, ["code", "chunk"]).select("doc_id", "place", "lines", "code", "first_id")
     # Within the first document only later places go.
     by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
