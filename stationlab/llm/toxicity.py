@@ -110,7 +110,7 @@ def kernel_rows(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(bucket[a:b], value[a:b] / max(np.sqrt((value[a:b] ** 2).sum()), 1e-9)) for a, b in zip(ends, ends[1:])]
 
 
-def fit_words(documents: list[set[bytes]], labels: np.ndarray, seed: int = 5) -> np.ndarray:
+def fit_words(documents: list[tuple[bytes, ...]], labels: np.ndarray, seed: int = 5) -> np.ndarray:
     """A weight per subsequence bucket and the intercept, from the words of labelled documents."""
     toxic, clean = Counter(), Counter()
     for words, label in zip(documents, labels):
@@ -120,7 +120,7 @@ def fit_words(documents: list[set[bytes]], labels: np.ndarray, seed: int = 5) ->
     def suspicion(word):
         return np.log((toxic[word] + 0.1) / (n_toxic + 1)) - np.log((clean[word] + 0.5) / (n_clean + 1))
 
-    suspects = [max(sorted(words), key=suspicion) for words, label in zip(documents, labels) if label and words]
+    suspects = [max(words, key=suspicion) for words, label in zip(documents, labels) if label and words]
     draw = np.random.default_rng(seed)
     plain = sorted(clean)
     plain = [plain[i] for i in draw.permutation(len(plain))[:12_000]]
@@ -132,15 +132,15 @@ def fit_words(documents: list[set[bytes]], labels: np.ndarray, seed: int = 5) ->
     used = np.unique(np.concatenate([at for at, _ in landmark_rows]))
     place = np.full(BUCKETS, len(used))
     place[used] = np.arange(len(used))
-    table = np.zeros((len(used) + 1, len(landmarks)))
+    table = np.zeros((len(used) + 1, len(landmarks)), np.float32)
     for i, (at, values) in enumerate(landmark_rows):
         np.add.at(table[:, i], place[at], values)
 
     def described(words):
-        return np.stack([values @ table[place[at]] for at, values in kernel_rows(words)])
+        return np.stack([values.astype(np.float32) @ table[place[at]] for at, values in kernel_rows(words)])
 
     values, vectors = np.linalg.eigh(described(landmarks))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
+    whiten = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
     column = np.arange(len(landmarks) + 1)
     hard: set[bytes] = set()
@@ -148,17 +148,16 @@ def fit_words(documents: list[set[bytes]], labels: np.ndarray, seed: int = 5) ->
     for _ in range(PASSES):
         words = sorted(set(suspects)) + sorted(set(plain) | hard)
         y = np.r_[np.ones(len(set(suspects))), np.zeros(len(words) - len(set(suspects)))]
-        x = np.c_[described(words) @ whiten, np.ones(len(words))]
+        x = np.c_[described(words) @ whiten, np.ones(len(words), np.float32)]
         model = fit_hinge([(column, row) for row in x], y, len(column), cost=4.0, epochs=8)
         weights[used] = table[:-1] @ (whiten @ model[:-1])
         weights[-1] = model[-1]
         suspects = []
         for document, label in zip(documents, labels):
             if document:
-                words = sorted(document)
-                word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-                scores = word_scores(np.frombuffer(b"".join(words), np.uint8).astype(np.uint32), word, weights)
-                top = words[int(scores.argmax())]
+                word = np.repeat(np.arange(len(document)), [len(w) for w in document])
+                scores = word_scores(np.frombuffer(b"".join(document), np.uint8).astype(np.uint32), word, weights)
+                top = document[int(scores.argmax())]
                 if label:
                     suspects.append(top)
                 else:
@@ -187,13 +186,17 @@ def fit_toxicity(texts: DataFrame, label: str = "toxic") -> np.ndarray:
     gathered = texts.select("text", F.col(label).cast("int").alias("label")).filter(F.col("label").isNotNull()).mapInArrow(
         distinct_words, "words binary, label int").toArrow()
     labels = gathered.column("label").to_numpy().astype(float)
-    documents = [set(w.split(b" ")) - {b""} for w in gathered.column("words").to_pylist()]
+    # Documents share the words they have in common, which saves most of the driver's memory.
+    known_words: dict[bytes, bytes] = {}
+    documents = [tuple(known_words.setdefault(w, w) for w in words.as_py().split(b" ") if w)
+                 for words in gathered.column("words")]
+    del gathered, known_words
     held = np.arange(len(labels)) % 5 == 0
     known = [i for i in range(len(labels)) if not held[i]]
     if not any(labels[i] and documents[i] for i in known) or not any(not labels[i] and documents[i] for i in known):
         return np.r_[np.zeros(BUCKETS), 0.0, logistic_fit(np.zeros(len(labels)), labels)]
     weights = fit_words([documents[i] for i in known], labels[known])
-    blocks = [b"\n".join(sorted(d)) for d in documents]
+    blocks = [b"\n".join(d) for d in documents]
     offsets = np.r_[0, np.cumsum([len(b) for b in blocks])]
     nothing = float(-abs(weights[-1]))
     margins = text_scores(np.frombuffer(b"".join(blocks), np.uint8), offsets, weights[:-1], nothing)
