@@ -137,7 +137,9 @@ def fit_words(documents: list[tuple[bytes, ...]], labels: np.ndarray, seed: int
         np.add.at(table[:, i], place[at], values)
 
     def described(words):
-        return np.stack([values.astype(np.float32) @ table[place[at]] for at, values in kernel_rows(words)])
+        return np.concatenate([
+            np.stack([values.astype(np.float32) @ table[place[at]] for at, values in kernel_rows(words[i:i + 1024])])
+            for i in range(0, len(words), 1024)])
 
     values, vectors = np.linalg.eigh(described(landmarks))
     whiten = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
@@ -196,10 +198,12 @@ def fit_toxicity(texts: DataFrame, label: str = "toxic") -> np.ndarray:
     if not any(labels[i] and documents[i] for i in known) or not any(not labels[i] and documents[i] for i in known):
         return np.r_[np.zeros(BUCKETS), 0.0, logistic_fit(np.zeros(len(labels)), labels)]
     weights = fit_words([documents[i] for i in known], labels[known])
-    blocks = [b"\n".join(d) for d in documents]
-    offsets = np.r_[0, np.cumsum([len(b) for b in blocks])]
     nothing = float(-abs(weights[-1]))
-    margins = text_scores(np.frombuffer(b"".join(blocks), np.uint8), offsets, weights[:-1], nothing)
+    margins = np.zeros(len(documents))
+    for at in range(0, len(documents), 64):
+        part = [b"\n".join(d) for d in documents[at:at + 64]]
+        offsets = np.r_[0, np.cumsum([len(p) for p in part])]
+        margins[at:at + 64] = text_scores(np.frombuffer(b"".join(part), np.uint8), offsets, weights[:-1], nothing)
     shown = held if 0 < labels[held].sum() < held.sum() else ~held
     slope, offset = logistic_fit(margins[shown], labels[shown])
     return np.r_[weights[:-1], nothing, slope, offset]
