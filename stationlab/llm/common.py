@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def fold_of(key: str | Column, folds: int) -> Column:
@@ -99,11 +99,11 @@ def logistic_fit(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tu
     """Slope and intercept that turn margins into probabilities (Platt scaling by Newton steps).
 
     Targets are smoothed, so separable margins keep finite coefficients. A
-    single class gives a zero slope.
+    single class gives a zero slope; without labels label 1 is the less likely.
     """
     positives, negatives = float(labels.sum()), float((1 - labels).sum())
     if not positives or not negatives:
-        rate = (positives + 1) / (positives + negatives + 2)
+        rate = (positives + 1) / (positives + negatives + 3)
         return 0.0, float(np.log(rate / (1 - rate)))
     target = np.where(labels > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.stack([margins, np.ones_like(margins)], 1).astype(float)

@@ -71,17 +71,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     removed = materialize(by_document.select("doc_id", F.filter("found", lambda c, i: c["elsewhere"] | (
         F.array_position(F.transform("found", lambda x: x["code"]), c["code"]) <= i)).alias("gone"))
         .filter(F.size("gone") > 0)
-        .select("doc_id", F.transform("gone", lambda c: c["place"]).alias("gone"),
-                F.aggregate("gone", F.lit(0).cast("long"), lambda a, c: a + c["lines"]).alias("removed_lines")),
+        .select("doc_id", F.transform("gone", lambda c: c["place"]).alias("__gone"),
+                F.aggregate("gone", F.lit(0).cast("long"), lambda a, c: a + c["lines"]).alias("__lines")),
         "removed-chunks")
 
     left = F.array_join(F.transform(
-        F.filter(line_chunks(F.col("text")), lambda c, i: ~F.array_contains("gone", i)), lambda c: c["chunk"]), "\n")
+        F.filter(line_chunks(F.col("text")), lambda c, i: ~F.array_contains("__gone", i)), lambda c: c["chunk"]), "\n")
     kept = [c for c in docs.columns if c != "removed_lines"]
     return docs.select(*kept).join(removed, "doc_id", "left").select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
+        *[F.when(F.col("__gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
           for c in kept],
-        F.coalesce("removed_lines", F.lit(0).cast("long")).alias("removed_lines"))
+        F.coalesce("__lines", F.lit(0).cast("long")).alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from ..session import materialize, table_path
 
 POWER = 0.7
 TOLERANCE = 1e-4
+MAX_PASSES = 40
 GRAIN = 1 << 40
 
 #: Topics and the condition for each; the first that holds names the topic, else ``prose``.
@@ -50,12 +51,13 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
     Targets are shares by name, or a function from the corpus's shares to them;
     a source's target is its share raised to ``source_power``. By default large
     languages give way to small ones and topics keep their shares. The weighted
-    tokens of the drawn documents meet the targets in expectation. The largest
+    tokens of the drawn documents meet the targets in expectation, or come near
+    them after ``MAX_PASSES`` passes where the corpus cannot meet all. The largest
     probability is 1. The draw depends on ``seed`` and ``doc_id`` alone.
 
     A null source or language is a group of its own, named ``''``. A null text
     has no tokens and counts as one. Names without a target are never drawn.
-    Repeated rows are drawn alike. Columns of the four new names are replaced.
+    Repeated rows are drawn alike, as are all rows without ``doc_id``. Columns of the four new names are replaced.
     """
     new = ("topic", "n_tokens", "probability", "sampled")
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"__{c}") for c in ("source", "lang")]
@@ -102,8 +104,10 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
         return F.when(reached > 0, F.col("target") / reached).otherwise(0.0)
 
     # Each pass meets the source targets exactly, then languages and topics in
-    # turn; it ends when the last two no longer have to move.
-    while counted:
+    # turn; it ends when the last two no longer have to move. Where no factors
+    # meet all targets, such as a language found in one source only, they would
+    # move for ever.
+    for _ in range(MAX_PASSES if counted else 0):
         table = by_cell(source_factor())
         scale = sum(n * factors[0][lang] * factors[1][topic] for (lang, topic), n in table.items())
         moved = 0.0
@@ -117,12 +121,12 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
         if moved < TOLERANCE or not scale:
             break
 
-    of_source = sources.select("__source", source_factor().alias("factor"), F.array_max(F.transform(
-        "cells", lambda c: lookup(factors[0], c["lang"]) * lookup(factors[1], c["topic"]))).alias("most"))
-    largest = of_source.agg(F.max(F.col("factor") * F.col("most"))).first()[0] or 1.0
-    weight = F.col("factor") * lookup(factors[0], F.col("__lang")) * lookup(factors[1], F.col("topic"))
+    of_source = sources.select("__source", source_factor().alias("__factor"), F.array_max(F.transform(
+        "cells", lambda c: lookup(factors[0], c["lang"]) * lookup(factors[1], c["topic"]))).alias("__most"))
+    largest = of_source.agg(F.max(F.col("__factor") * F.col("__most"))).first()[0] or 1.0
+    weight = F.col("__factor") * lookup(factors[0], F.col("__lang")) * lookup(factors[1], F.col("topic"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(GRAIN)) / GRAIN
-    return (marked.join(of_source.drop("most"), "__source")
+    return (marked.join(of_source.drop("__most"), "__source")
             .withColumn("probability", F.least(F.lit(1.0), weight / largest))
             .withColumn("sampled", draw < F.col("probability"))
             .select(*[c for c in docs.columns if c not in new], *new))

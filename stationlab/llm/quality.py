@@ -65,12 +65,12 @@ def text_features(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
-def fit_quality(texts: DataFrame, label: str, rows: int = FIT_ROWS) -> np.ndarray:
+def fit_quality(texts: DataFrame, label: str = "quality") -> np.ndarray:
     """Weights per bucket, then intercept, slope and offset of the probability.
 
-    ``texts`` has ``doc_id``, ``text`` and a 0/1 ``label``; rows without label
-    teach nothing. The model is fitted on at most about ``rows`` of them, chosen
-    by the hash of ``doc_id``; a fifth of these only calibrates the probability.
+    ``texts`` has ``text`` and a 0/1 ``label``; rows without label teach nothing.
+    Their features are gathered on the driver, so give it a bounded sample. A
+    fifth of the texts only calibrates the probability.
     """
     def featurize(batches):
         for batch in batches:
@@ -79,7 +79,8 @@ def fit_quality(texts: DataFrame, label: str, rows: int = FIT_ROWS) -> np.ndarra
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found, pa.binary()), batch.column(1).slice(first, len(found))], names=["at", "label"])
 
-    sample = texts.select("text", F.col(label).cast("int").alias("label")).mapInArrow(featurize, "at binary, label int")
+    known = texts.select("text", F.col(label).cast("int").alias("label")).filter(F.col("label").isNotNull())
+    sample = known.mapInArrow(featurize, "at binary, label int")
     found = sample.toArrow()
     labels = found.column("label").to_numpy().astype(float)
     sets = [np.frombuffer(at, np.int32) for at in found.column("at").to_pylist()]
@@ -159,5 +160,5 @@ def document_quality(spark: SparkSession, root: str, held_out: Column | None = N
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(root, "labels"))
     held_out = fold_of("doc_id", 3) == 1 if held_out is None else held_out
-    model = fit_quality(labelled_texts(docs, labels.filter(~held_out), "quality", FIT_ROWS), "quality")
+    model = fit_quality(labelled_texts(docs, labels.filter(~held_out), "quality", FIT_ROWS))
     return score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
