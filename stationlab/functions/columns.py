@@ -42,10 +42,12 @@ def parse_decimal(c: Column | str) -> Column:
     fraction (``12``, ``-0.5``, ``12.``, ``.5``). Restricting the text to
     digits, signs and points keeps out NaN, Infinity, exponents, type
     suffixes and non-ASCII digits; among such texts the cast accepts exactly
-    the plain decimals and yields NULL for the rest (``1-2``, ``.``, ``+``).
+    the plain decimals and yields NULL for the rest (``1-2``, ``.``, ``+``). Numbers too large for a
+    double are NULL too.
     """
     text = _col(c)
-    return F.when(only_chars(text, ASCII_DIGITS + "+-."), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(only_chars(text, ASCII_DIGITS + "+-.") & (F.abs(number) < float("inf")), number)
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.constants import RAINFALL_CLASSES, TEMPERATURE_ELEMENTS
-from stationlab.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 
 
 def _station_yearly_mean(daily: DataFrame, element: str, name: str) -> DataFrame:
@@ -108,7 +107,7 @@ def country_yearly_precipitation(daily: DataFrame, countries: DataFrame) -> Data
                             & F.col("year").isNotNull())
                 .groupBy(F.substring("id", 1, 2).alias("code"), "year")
                 .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
-    names = broadcast_if_small(countries.where(F.col("code").isNotNull())
+    names = F.broadcast(countries.where(F.col("code").isNotNull())
                                .select("code", F.col("name").alias("country_name")))
     return (per_code.join(names, "code", "inner").groupBy("country_name", "year")
             .agg((F.sum("total") / F.sum("n")).alias("avg_prec")))
@@ -247,9 +246,8 @@ def snow_season_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
                .groupBy("id", "obs_date")
                .agg(F.max(F.when(F.col("element") == "SNWD", F.col("value"))).alias("depth"),
                     F.sum(F.when(F.col("element") == "SNOW", F.col("value"))).alias("snowfall")))
-    hemisphere = broadcast_if_small(
-        stations.where(F.col("id").isNotNull()).groupBy("id")
-        .agg((F.max("latitude") < 0).alias("southern")), STATIONS_MAX_ROWS)
+    hemisphere = (stations.where(F.col("id").isNotNull()).groupBy("id")
+                  .agg((F.max("latitude") < 0).alias("southern")))
     year, month = F.year("obs_date"), F.month("obs_date")
     season = (F.when(F.col("southern"), year).when(month >= 7, year).otherwise(year - 1))
     covered = F.col("depth") > 0

@@ -148,36 +148,20 @@ def drop_flagged_observations(daily: DataFrame, flags=QUALITY_FLAGS) -> DataFram
     return filter_quality_flags(daily, flags, keep=False)
 
 
-def _all_equal(c: str) -> Column:
-    """True when every row of the group has the same value, NULL counting as a value."""
-    col = F.col(c)
-    none_null = F.count(col) == F.count(F.lit(1))
-    return (F.count(col) == 0) | (none_null & (F.min(col) == F.max(col)))
-
-
 def duplicate_observation_keys(daily_raw: DataFrame) -> DataFrame:
     """(id, date, element) keys reported more than once, and whether repeats disagree.
 
-    ``identical`` compares all eight raw columns with min/max per column,
-    which aggregates partially before the shuffle, unlike collecting rows.
-    Text min/max runs as a sort aggregate, so a cheap count-only pass first
-    finds the repeated keys and only their rows reach the full comparison;
-    Spark broadcasts that key set only when its measured size allows.
+    Equal rows are counted first, which shrinks the table in one hash
+    aggregation; a key is identical when a single different row is left. One
+    shuffle by the key serves both steps.
     """
     keys = ["id", "date", "element"]
-    repeated = (daily_raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") >= 2).select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
-    same_key = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    parsed = (daily_raw.join(repeated, same_key, "left_semi")
-              .withColumn("parsed_value", parse_value("value")))
-    checks = [_all_equal(c) for c in RAW_COLUMNS[3:]]
-    identical = checks[0]
-    for c in checks[1:]:
-        identical = identical & c
-    return (parsed.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("parsed_value").alias("distinct_values"),
-                 identical.alias("identical"))
+    different = (daily_raw.select(*RAW_COLUMNS).repartition(*keys).groupBy(*RAW_COLUMNS)
+                 .agg(F.count(F.lit(1)).alias("_rows")).withColumn("parsed_value", parse_value("value")))
+    return (different.groupBy(*keys)
+            .agg(F.sum("_rows").alias("rows"),
+                 F.size(F.collect_set("parsed_value")).cast("long").alias("distinct_values"),
+                 (F.count(F.lit(1)) == 1).alias("identical"))
             .where(F.col("rows") >= 2))
 
 

@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 
 STATION_COLUMNS = ("id", "latitude", "longitude", "elevation", "state", "name", "gsn_flag",
                    "hcn_crn_flag", "wmo_id", "country_code")
 
 
+# Countries and states have two-letter codes, one line each, so their lists are
+# always small enough to broadcast.
+
 def stations_with_country(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Every station row plus ``country_name``; unknown countries give NULL."""
-    names = broadcast_if_small(countries.select(F.col("code").alias("country_code"),
+    names = F.broadcast(countries.select(F.col("code").alias("country_code"),
                                                 F.col("name").alias("country_name"))
                                .where(F.col("country_code").isNotNull()))
     return stations.join(names, "country_code", "left").select(*STATION_COLUMNS, "country_name")
@@ -26,7 +28,7 @@ def stations_with_country(stations: DataFrame, countries: DataFrame) -> DataFram
 
 def stations_with_state(stations: DataFrame, states: DataFrame, code: str = "US") -> DataFrame:
     """Stations of one country only, plus ``state_name``; missing states give NULL."""
-    names = broadcast_if_small(states.select(F.col("code").alias("state"),
+    names = F.broadcast(states.select(F.col("code").alias("state"),
                                              F.col("name").alias("state_name"))
                                .where(F.col("state").isNotNull()))
     return (stations.where(F.col("country_code") == code)
@@ -88,11 +90,11 @@ def enrich_stations(stations: DataFrame, summary: DataFrame) -> DataFrame:
 def enrich_daily(daily: DataFrame, enriched: DataFrame) -> DataFrame:
     """Every observation with its station's enriched metadata (left join on id).
 
-    The station table is broadcast when it passes the size check; otherwise
-    the join shuffles on ``id`` and AQE splits the partitions of hot
+    Spark broadcasts the station table while its size in bytes allows;
+    otherwise the join shuffles on ``id`` and AQE splits the partitions of hot
     stations. A station listed twice doubles its observations.
     """
-    right = broadcast_if_small(enriched.where(F.col("id").isNotNull()), STATIONS_MAX_ROWS)
+    right = enriched.where(F.col("id").isNotNull())
     station_cols = [c for c in enriched.columns if c != "id"]
     return daily.join(right, "id", "left").select(*daily.columns, *station_cols)
 
@@ -147,7 +149,7 @@ def network_coverage_by_country(stations: DataFrame, daily: DataFrame) -> DataFr
                .where(F.col("network").isNotNull()).distinct())
     listed = members.groupBy("country_code", "network").agg(F.count(F.lit(1)).alias("stations"))
     reporting_ids = daily.select("id").distinct()
-    reporting = (reporting_ids.join(broadcast_if_small(members, STATIONS_MAX_ROWS), "id", "inner")
+    reporting = (reporting_ids.join(members, "id", "inner")
                  .groupBy("country_code", "network")
                  .agg(F.count(F.lit(1)).alias("reporting_stations")))
     return (listed.join(reporting, ["country_code", "network"], "left")

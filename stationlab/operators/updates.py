@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.columns import observation_date
-from stationlab.operators.joins import broadcast_if_small
 from stationlab.sources.daily import RAW_COLUMNS
 
 KEY = ["id", "date", "element"]
 PAYLOAD = ["value", "measurement_flag", "quality_flag", "source_flag", "observation_time"]
 MESSAGE_COLUMNS = KEY + ["update_id", "published_at", "action"] + PAYLOAD
 
-# Deciding messages are broadcast into the merge below this many keys.
-DECISIONS_BROADCAST_MAX_ROWS = 5_000_000
 
 
 def deciding_messages(updates: DataFrame) -> DataFrame:
@@ -46,9 +43,7 @@ def apply_decisions(daily_raw: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Keys without a message keep their rows unchanged, repeats included.
     """
-    keys = decisions.select(*KEY)
-    small = broadcast_if_small(keys, DECISIONS_BROADCAST_MAX_ROWS)
-    kept = daily_raw.select(*RAW_COLUMNS).join(small, KEY, "left_anti")
+    kept = daily_raw.select(*RAW_COLUMNS).join(decisions.select(*KEY), KEY, "left_anti")
     replaced = decisions.where(F.col("action") != "delete").select(*RAW_COLUMNS)
     return kept.unionByName(replaced)
 

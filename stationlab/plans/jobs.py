@@ -36,8 +36,11 @@ def build_enriched_stations_to(spark: SparkSession, root: str, stations_path: st
                                countries_path: str) -> DataFrame:
     """Store every station with its inventory summary as Parquet, and the countries as CSV.
 
-    Fails when either output path exists.
+    Fails, before anything is written, when either output path exists.
     """
+    for path in (stations_path, countries_path):
+        if sinks.path_exists(spark, path):
+            raise FileExistsError(path)
     stations = tables.stations(spark, root)
     summary = inv_ops.inventory_summary(tables.inventory(spark, root))
     enriched = st_ops.enrich_stations(stations, summary)
@@ -126,9 +129,6 @@ def country_station_distances(spark: SparkSession, root: str) -> DataFrame:
     return country_station_distances_to(spark, root, fresh_output_path(spark, "station_distances"))
 
 
-COUNTRY_STATION_DISTANCES_SQL = COUNTRY_STATION_DISTANCES_SQL
-
-
 # --- country temperature extract and report -----------------------------------
 
 def export_country_temperatures_to(spark: SparkSession, root: str, path: str,
@@ -162,20 +162,22 @@ def read_temperature_extract(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_csv_folder(spark, path, EXPORT_SCHEMA)
 
 
+def country_temperature_report_to(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store one country's extract, its stations' yearly means and its yearly trend under ``path``.
+
+    Both tables come from the same stored extract. Returns them as read back.
+    """
+    export_country_temperatures_to(spark, root, f"{path}/extract")
+    stored = []
+    for name, table in zip(("stations", "trend"), temperature_report(read_temperature_extract(spark, f"{path}/extract"))):
+        sinks.write_parquet(table, f"{path}/{name}")
+        stored.append(spark.read.parquet(f"{path}/{name}"))
+    return stored[0], stored[1]
+
+
 def country_temperature_report(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly mean TMAX and TMIN per station, computed from the exported extract."""
-    path = fresh_output_path(spark, "country_temperatures")
-    export_country_temperatures_to(spark, root, path)
-    stations, _trend = temperature_report(read_temperature_extract(spark, path))
-    return stations
-
-
-def country_temperature_report_trend(spark: SparkSession, root: str) -> DataFrame:
-    """The country's yearly trend, computed from the exported extract."""
-    path = fresh_output_path(spark, "country_temperatures")
-    export_country_temperatures_to(spark, root, path)
-    _stations, trend = temperature_report(read_temperature_extract(spark, path))
-    return trend
+    """Yearly mean TMAX and TMIN per station; the country's trend is stored beside it."""
+    return country_temperature_report_to(spark, root, fresh_output_path(spark, "temperature_report"))[0]
 
 
 COUNTRY_TEMPERATURE_REPORT_SQL = with_parsed("""

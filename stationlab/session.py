@@ -78,6 +78,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 
+# A file stream skips files older than this, measured from the newest one it has
+# seen. Copies may keep old timestamps, so no real delay may reach it.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_source(path: str) -> tuple[str, str | None]:
     """Folder and file-name filter for streaming the files at ``path``.
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlab.plans.jobs import read_converted_daily
-from stationlab.session import fresh_output_path, stream_source, table_path
+from stationlab.session import MAX_FILE_AGE, fresh_output_path, stream_source, table_path
 from stationlab.sources import daily as daily_source
 
 
@@ -30,7 +30,7 @@ def raw_daily_stream(spark: SparkSession, source: str, max_files_per_trigger: in
                      fmt: str = "parquet") -> DataFrame:
     """Raw daily rows of files arriving under ``source`` (Parquet or headerless CSV)."""
     source, name_filter = stream_source(source)
-    reader = spark.readStream.schema(daily_source.RAW_DAILY_SCHEMA)
+    reader = spark.readStream.schema(daily_source.RAW_DAILY_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:

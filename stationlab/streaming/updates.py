@@ -7,10 +7,10 @@ idempotent and order-free: a redelivered message, a batch replayed after a
 restart, or an older message arriving late never changes a newer result.
 
 State versions are committed atomically and numbered by batch id, so a
-replayed batch rewrites the same version. The daily table is merged on
-read (base rows plus the state's decisions) and materialized as a new
-committed version when a run ends; rewriting the whole daily table on
-every micro-batch would cost a full table write per batch.
+replayed batch rewrites the same version. Every micro-batch also commits the
+daily table with the state's decisions applied, under the same number, so a
+stream left running keeps it current. That writes the whole table once per
+batch: give a large table few, large batches.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationlab.operators import updates as upd_ops
-from stationlab.session import fresh_output_path, stream_source, table_path
+from stationlab.session import MAX_FILE_AGE, fresh_output_path, stream_source, table_path
 from stationlab.sources import sinks, tables
 
 STATE_SCHEMA = StructType([f for f in tables.UPDATE_SCHEMA.fields])
@@ -39,24 +39,25 @@ def read_state(spark: SparkSession, state_root: str) -> DataFrame | None:
     return spark.read.parquet(latest) if latest else None
 
 
-def _merge_batch(spark: SparkSession, paths: UpdatePaths):
+def _merge_batch(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths):
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = upd_ops.deciding_messages(batch)
         current = read_state(spark, paths.state)
         merged = incoming if current is None else upd_ops.merge_decisions(current, incoming)
         sinks.commit_version(merged.select(*upd_ops.MESSAGE_COLUMNS), paths.state, batch_id + 1)
+        sinks.commit_version(merged_daily(spark, base_daily, paths), paths.daily, batch_id + 1)
     return merge
 
 
-def start_update_stream(spark: SparkSession, source: str, paths: UpdatePaths,
+def start_update_stream(spark: SparkSession, source: str, base_daily: DataFrame, paths: UpdatePaths,
                         max_files_per_trigger: int | None = None, available_now: bool = False):
     source, name_filter = stream_source(source)
-    reader = spark.readStream.schema(tables.UPDATE_SCHEMA)
+    reader = spark.readStream.schema(tables.UPDATE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = (reader.parquet(source).writeStream.foreachBatch(_merge_batch(spark, paths))
+    writer = (reader.parquet(source).writeStream.foreachBatch(_merge_batch(spark, base_daily, paths))
               .option("checkpointLocation", paths.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -69,19 +70,11 @@ def merged_daily(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths)
     return base_daily if state is None else upd_ops.apply_decisions(base_daily, state)
 
 
-def commit_merged_daily(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths) -> str:
-    """Materialize the merged daily table as the next committed version."""
-    versions = sinks.committed_versions(spark, paths.daily)
-    nxt = (versions[-1] + 1) if versions else 1
-    return sinks.commit_version(merged_daily(spark, base_daily, paths), paths.daily, nxt)
-
-
 def run_update_stream(spark: SparkSession, source: str, base_daily: DataFrame, paths: UpdatePaths,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every message file present now, merge, and return the state."""
-    q = start_update_stream(spark, source, paths, max_files_per_trigger, available_now=True)
+    q = start_update_stream(spark, source, base_daily, paths, max_files_per_trigger, available_now=True)
     q.awaitTermination()
-    commit_merged_daily(spark, base_daily, paths)
     return read_state(spark, paths.state)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
+from stationlab.functions.columns import parse_value
 from stationlab.sources import daily as daily_source
 from stationlab.sources import fixed_width as fw
 
@@ -104,3 +105,8 @@ def test_invalid_reasons(spark):
     reasons = [r.reason for r in daily_source.invalid_rows(classified).collect()]
     assert sorted(reasons) == ["bad_date", "bad_value", "missing_value", "missing_value"]
     assert daily_source.valid_rows(classified).count() == 1
+
+
+def test_overlong_numbers_are_null(spark):
+    rows = spark.createDataFrame([("9" * 400,), ("-" + "9" * 400,), ("12",)], "v string")
+    assert [r[0] for r in rows.select(parse_value("v")).collect()] == [None, None, 12.0]

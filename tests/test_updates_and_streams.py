@@ -137,3 +137,61 @@ def test_export_round_trip_keeps_text(spark, data_dir, tmp_path):
         jobs.export_country_temperatures_to(spark, root, out)
     stations_means, trend = jobs.temperature_report(got)
     assert stations_means.count() > 0 and trend.count() > 0
+
+
+def _aged(folder, days):
+    """Date every file in ``folder`` back, as a copy that keeps its timestamps would."""
+    for path in folder.rglob("*"):
+        if path.is_file():
+            old = path.stat().st_mtime - days * 86400
+            os.utime(path, (old, old))
+
+
+def test_streams_store_files_with_old_timestamps_once(spark, small, data_dir, tmp_path):
+    daily, updates = small
+    raw = tables.daily_raw(spark, os.path.join(data_dir, "sf0.001")).limit(60).collect()
+    base = str(tmp_path / "out")
+    ingest_paths = ingest.IngestPaths(valid=f"{base}/valid", quarantine=f"{base}/bad", checkpoints=f"{base}/c1")
+    feed_paths = stream_updates.UpdatePaths(state=f"{base}/state", daily=f"{base}/daily", checkpoint=f"{base}/c2")
+    messages = updates.collect()
+    for i, days in enumerate((0, 400)):
+        files, feed = tmp_path / "files" / f"f{i}", tmp_path / "feed" / f"f{i}"
+        spark.createDataFrame(raw[i::2], daily_source.RAW_DAILY_SCHEMA).coalesce(1).write.parquet(str(files))
+        spark.createDataFrame(messages[i::2], tables.UPDATE_SCHEMA).coalesce(1).write.parquet(str(feed))
+        _aged(files, days)
+        _aged(feed, days)
+        ingest.run_daily_ingest(spark, str(tmp_path / "files") + "/*", ingest_paths)
+        state = stream_updates.run_update_stream(spark, str(tmp_path / "feed") + "/*", daily, feed_paths)
+    stored = spark.read.parquet(ingest_paths.valid).count() + spark.read.parquet(ingest_paths.quarantine).count()
+    assert stored == len(raw)
+    assert diff(state.collect(), upd.deciding_messages(updates).select(*state.columns).collect()) is None
+
+
+def test_daily_table_is_current_after_every_batch(spark, small, tmp_path):
+    daily, updates = small
+    messages = updates.collect()
+    paths = stream_updates.UpdatePaths(*(str(tmp_path / n) for n in ("state", "daily", "checkpoint")))
+    merge = stream_updates._merge_batch(spark, daily, paths)
+    for batch_id in (0, 1, 1):  # the last one is replayed, as after a lost commit entry
+        merge(spark.createDataFrame(messages[batch_id::2], tables.UPDATE_SCHEMA), batch_id)
+        seen = spark.createDataFrame([m for i in range(batch_id + 1) for m in messages[i::2]], tables.UPDATE_SCHEMA)
+        stored = spark.read.parquet(sinks.latest_version_path(spark, paths.daily))
+        assert diff(stored.collect(), upd.apply_daily_updates(daily, seen).collect()) is None
+
+
+def test_large_year_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit(2020).alias("year"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        sinks.write_partitioned_by(rows.repartition(8), str(tmp_path / "out"), "year")
+    finally:
+        spark.conf.set(key, before)
+    assert len(list((tmp_path / "out" / "year=2020").glob("part-*"))) > 1
+
+
+def test_temperature_report_stores_both_tables(spark, data_dir, tmp_path):
+    stations, trend = jobs.country_temperature_report_to(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "r"))
+    assert stations.count() > 0 and set(stations.columns) == {"id", "year", "avg_tmax", "avg_tmin"}
+    assert trend.count() == stations.select("year").distinct().count()
