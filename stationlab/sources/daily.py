@@ -27,22 +27,23 @@ def read_daily_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_daily_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw daily rows from headerless (optionally gzip) CSV files.
 
-    A list of paths must all exist; a glob such as ``20{15,16}.csv.gz`` skips
-    missing years. Fields stay text so that nothing is lost before parsing.
+    Every path of a list must exist. Fields stay text and come back unchanged,
+    line breaks and quotes (doubled in the file) included; empty text is NULL.
     Gzip files do not split, which is why the conversion job stores the
     table as Parquet once.
     """
-    return (spark.read.schema(RAW_DAILY_SCHEMA)
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .csv(path))
+    rows = (spark.read.schema(RAW_DAILY_SCHEMA)
+            .option("header", "false").option("escape", '"').option("multiLine", "true").csv(path))
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_COLUMNS])
 
 
 def read_daily_years(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
-    """Raw daily rows of the chosen yearly CSV files, or of all of them."""
-    root = root.rstrip("/")
-    if years is None:
-        return read_daily_csv(spark, f"{root}/*.csv.gz")
-    return read_daily_csv(spark, [f"{root}/{y}.csv.gz" for y in years])
+    """Daily rows of the chosen years, or of all, from CSV files in folders ``year=2015`` and so on.
+
+    A chosen year without a folder is an error.
+    """
+    names = ["*"] if years is None else years
+    return parse_daily(read_daily_csv(spark, [f"{root.rstrip('/')}/year={name}" for name in names]))
 
 
 def parse_daily(raw: DataFrame) -> DataFrame:
