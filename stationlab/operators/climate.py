@@ -283,3 +283,55 @@ def station_record_days(daily: DataFrame) -> DataFrame:
     return (per_day.withColumn("previous_record", previous)
             .where(F.col("previous_record").isNotNull() & beaten)
             .select("id", "element", "obs_date", "value", "previous_record"))
+
+
+def station_daily_normals(daily: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """Mean TMAX, TMIN and PRCP per station and calendar day over a span of years.
+
+    The years that contributed are kept as bits of a number until the end, so
+    the aggregation runs in hash maps and shuffles one small row per station
+    and calendar day. A span can have at most 63 years.
+    """
+    if not 0 <= last_year - first_year < 63:
+        raise ValueError(f"a span of 1 to 63 years is needed, not {first_year} to {last_year}")
+    elements = {"TMAX": "tmax", "TMIN": "tmin", "PRCP": "prcp"}
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.year("obs_date") - first_year)
+
+    def of(element, value):
+        return F.when(F.col("element") == element, value)
+
+    def years(bits):
+        return F.filter(F.sequence(F.lit(first_year), F.lit(last_year)),
+                        lambda year: F.getbit(F.coalesce(bits, F.lit(0).cast("long")), year - first_year) == 1)
+
+    # The range on the date text selects the same rows and reaches the Parquet scan.
+    days = (daily.where(F.col("element").isin(*elements) & F.col("value").isNotNull() & F.col("obs_date").isNotNull()
+                        & F.col("date").between(f"{first_year:04}0101", f"{last_year:04}1231"))
+            .groupBy("id", F.month("obs_date").alias("month"), F.day("obs_date").alias("day"))
+            .agg(*[F.avg(of(e, F.col("value"))).alias(f"mean_{name}") for e, name in elements.items()],
+                 *[F.bit_or(of(e, year_bit)).alias(f"{name}_bits") for e, name in elements.items()]))
+    return days.select("id", "month", "day", *[f"mean_{name}" for name in elements.values()],
+                       *[years(F.col(f"{name}_bits")).alias(f"{name}_years") for name in elements.values()])
+
+
+def heat_wave_spells(daily: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days hotter than the station's usual range for the month.
+
+    A day's temperature is its highest TMAX. It is hot when at least ``percent``
+    in a hundred of the station's days in that calendar month, over all years,
+    were cooler; that is, when it exceeds the month's percentile. Windows see one
+    row per station and day, so busy stations do not enlarge them.
+    """
+    per_day = (daily.where((F.col("element") == "TMAX") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+               .groupBy("id", "obs_date").agg(F.max("value").alias("value"))
+               .withColumn("month", F.month("obs_date")))
+    month = Window.partitionBy("id", "month")
+    cooler = F.rank().over(month.orderBy("value")) - 1
+    hot = (per_day.select("id", "obs_date", cooler.alias("cooler"), F.count(F.lit(1)).over(month).alias("days"))
+           .where(F.col("cooler") * 100 >= F.col("days") * percent))
+    # Consecutive days less their row numbers give the same date.
+    place = F.row_number().over(Window.partitionBy("id").orderBy("obs_date"))
+    return (hot.select("id", "obs_date", F.date_sub("obs_date", place).alias("run")).groupBy("id", "run")
+            .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+                 F.count(F.lit(1)).alias("days"))
+            .where(F.col("days") >= min_days).drop("run"))

@@ -250,3 +250,44 @@ select id, element, obs_date, value, previous_record from running
 where previous_record is not null
   and ((element = 'TMAX' and value > previous_record) or (element = 'TMIN' and value < previous_record))
 """.replace("\n, days", ", days", 1), "pdaily")
+
+
+def station_daily_normals(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's mean TMAX, TMIN and PRCP per calendar day over 1991 to 2020."""
+    return cl_ops.station_daily_normals(tables.daily(spark, root))
+
+
+STATION_DAILY_NORMALS_SQL = with_parsed("""
+select id, cast(month(obs_date) as integer) as month, cast(day(obs_date) as integer) as day,
+       avg(value) filter (where element = 'TMAX') as mean_tmax,
+       avg(value) filter (where element = 'TMIN') as mean_tmin,
+       avg(value) filter (where element = 'PRCP') as mean_prcp,
+       coalesce(list_sort(list(distinct year) filter (where element = 'TMAX')), []) as tmax_years,
+       coalesce(list_sort(list(distinct year) filter (where element = 'TMIN')), []) as tmin_years,
+       coalesce(list_sort(list(distinct year) filter (where element = 'PRCP')), []) as prcp_years
+from pdaily where element in ('TMAX', 'TMIN', 'PRCP') and value is not null
+  and obs_date between date '1991-01-01' and date '2020-12-31'
+group by 1, 2, 3
+""", "pdaily")
+
+
+def heat_wave_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's runs of three or more days above its 90th percentile for the month."""
+    return cl_ops.heat_wave_spells(tables.daily(spark, root))
+
+
+HEAT_WAVE_SPELLS_SQL = with_parsed("""
+, days as (
+  select id, obs_date, month(obs_date) as month, max(value) as value from pdaily
+  where element = 'TMAX' and obs_date is not null and value is not null group by 1, 2),
+ranked as (
+  select id, month, value, count(*) over (partition by id, month order by value) as up_to,
+         count(*) over (partition by id, month) as n from days),
+limits as (select id, month, min(value) as threshold from ranked where 10 * up_to >= 9 * n group by 1, 2),
+hot as (
+  select d.id, d.obs_date,
+         d.obs_date - cast(row_number() over (partition by d.id order by d.obs_date) as integer) as run
+  from days d join limits l on l.id is not distinct from d.id and l.month = d.month where d.value > l.threshold)
+select id, min(obs_date) as start_date, max(obs_date) as end_date, count(*) as days
+from hot group by id, run having count(*) >= 3
+""".replace("\n, days", ", days", 1), "pdaily")

@@ -26,10 +26,6 @@ select * from p where distance_km > 0
 """.replace("\n, f as", ", f as", 1), "pstations")
 
 
-def country_station_pairs(spark: SparkSession, root: str, code: str = DEFAULT_COUNTRY) -> DataFrame:
-    return geo_ops.country_station_distances(tables.stations(spark, root), code)
-
-
 COUNTRY_STATION_DISTANCES_SQL = with_parsed(f"""
 select a.id as id1, b.id as id2, a.name as station1, b.name as station2,
        {haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} as distance_km
@@ -40,7 +36,7 @@ where a.country_code = 'NZ'
 
 def farthest_station_pairs(spark: SparkSession, root: str, code: str = DEFAULT_COUNTRY) -> DataFrame:
     """The twenty farthest-apart ordered station pairs of one country."""
-    return geo_ops.farthest_station_pairs(country_station_pairs(spark, root, code), 20)
+    return geo_ops.farthest_station_pairs(tables.stations(spark, root), code, 20)
 
 
 FARTHEST_STATION_PAIRS_SQL = f"""

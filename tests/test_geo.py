@@ -135,3 +135,27 @@ def test_country_pairs_and_sample(spark):
     sample = geo.sample_station_distances(df, 3).collect()
     assert sorted((r.id1, r.id2) for r in sample) == [("AUD", "NZA"), ("AUD", "NZB"), ("NZA", "AUD"),
                                                       ("NZB", "AUD")]
+
+
+def test_farthest_pairs_match_brute_force(spark, monkeypatch):
+    """Two far groups, a crowd between them, repeated rows and ties, over several slices."""
+    monkeypatch.setattr(geo, "PAIR_SLICE_ROWS", 7)
+    rng = random.Random(3)
+    sites = [(-35 - rng.random(), 173 + rng.random()) for _ in range(6)] + [(-47.0, 168.0)] * 3
+    sites += [(-41 + rng.uniform(-1, 1), 174 + rng.uniform(-1, 1)) for _ in range(80)]
+    rows = [(f"NZ{i:03d}", la, lo, 0.0, None, f"N {i}", None, None, None, "NZ") for i, (la, lo) in enumerate(sites)]
+    rows += [rows[0], ("NZ998", None, 170.0, 0.0, None, "no place", None, None, None, "NZ"),
+             ("AU001", 60.0, 0.0, 0.0, None, "abroad", None, None, None, "AU")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    placed = [r for r in rows if r[9] == "NZ" and r[1] is not None]
+    pairs = [(a[0], b[0], a[5], b[5], haversine(a[1:3], b[1:3])) for a in placed for b in placed]
+    pairs.sort(key=lambda p: (-round(p[4], 3), *p[:4]))
+    for k in (1, 20, 31):
+        got = geo.farthest_station_pairs(df, "NZ", k).collect()
+        assert [tuple(r)[:4] for r in got] == [p[:4] for p in pairs[:k]]
+    assert geo._outlying_stations(df.where("country_code = 'NZ'"), 20).count() < 20
+    few = df.where("id in ('NZ001', 'NZ002')")
+    assert geo.farthest_station_pairs(few, "NZ").count() == 4
+    assert geo.farthest_station_pairs(df, "XX").count() == 0
+    everything = geo.country_station_distances(df, "NZ")
+    assert everything.count() == 91 ** 2 and everything.where("distance_km is null").count() == 2 * 91 - 1

@@ -113,3 +113,35 @@ def test_network_coverage_counts_each_station_once(spark):
            for r in stations.network_coverage_by_country(st, daily).collect()}
     assert got == {("US", "GSN"): (1, 1), ("US", "HCN"): (1, 1), ("US", "CRN"): (1, 0),
                    ("NZ", "GSN"): (1, 0)}
+
+
+def test_daily_normals_use_the_span_only(spark):
+    rows = [("A", "19910229", "TMAX", "99"),        # not a day
+            ("A", "19901231", "TMAX", "99"), ("A", "20210101", "TMAX", "99"),
+            ("A", "19910101", "TMAX", "10"), ("A", "20200101", "TMAX", "20"), ("A", "20200101", "TMAX", "20"),
+            ("A", "20000101", "PRCP", "4"), ("A", "20000229", "TMIN", "-9999"), ("A", "20000301", "TMIN", "x")]
+    got = {(r.month, r.day): r for r in climate.station_daily_normals(_daily(spark, rows)).collect()}
+    assert set(got) == {(1, 1), (2, 29)}
+    new_year, leap = got[(1, 1)], got[(2, 29)]
+    assert new_year.mean_tmax == pytest.approx(50 / 3) and new_year.mean_prcp == 4 and new_year.mean_tmin is None
+    assert (new_year.tmax_years, new_year.tmin_years, new_year.prcp_years) == ([1991, 2020], [], [2000])
+    assert leap.mean_tmin == -9999 and leap.tmin_years == [2000]
+    with pytest.raises(ValueError):
+        climate.station_daily_normals(_daily(spark, rows), 1900, 2000)
+
+
+def test_heat_waves_run_over_month_ends_and_stop_at_gaps(spark):
+    day = dt.date(2019, 1, 1)
+    hot = {dt.date(2019, 1, 30), dt.date(2019, 1, 31), dt.date(2019, 2, 1),           # over the month's end
+           dt.date(2019, 3, 10), dt.date(2019, 3, 11),                                # too short
+           dt.date(2019, 5, 10), dt.date(2019, 5, 11), dt.date(2019, 5, 13)}          # a day without temperature between
+    rows = []
+    for _ in range(181):
+        if day != dt.date(2019, 5, 12):
+            rows += [("A", f"{day:%Y%m%d}", "TMAX", "300" if day in hot else "100"), ("A", f"{day:%Y%m%d}", "TMAX", "90")]
+        day += dt.timedelta(1)
+    got = climate.heat_wave_spells(_daily(spark, rows + rows)).collect()
+    assert [tuple(r) for r in got] == [("A", dt.date(2019, 1, 30), dt.date(2019, 2, 1), 3)]
+    # Nine of ten days may not exceed the threshold, so the tenth is hot and an equal one is not.
+    ten = [("B", f"201907{i:02}", "TMAX", str(i)) for i in range(1, 11)]
+    assert [r.days for r in climate.heat_wave_spells(_daily(spark, ten), min_days=1).collect()] == [1]

@@ -120,5 +120,5 @@ def test_farthest_pairs_match_brute_force_with_ties(spark):
     every = [r for r in geo.country_station_distances(table, "NZ").collect() if r.distance_km is not None]
     ranked = sorted(every, key=lambda r: (-round(r.distance_km, 3), r.id1, r.id2))
     for k in (3, 20):
-        got = geo.farthest_station_pairs(geo.country_station_distances(table, "NZ"), k).collect()
+        got = geo.farthest_station_pairs(table, "NZ", k).collect()
         assert [(r.id1, r.id2) for r in got] == [(r.id1, r.id2) for r in itertools.islice(ranked, k)]
