@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType, StructField,
+                               StructType)
 
 from stationlab.constants import DEFAULT_COUNTRY
 from stationlab.operators import climate as cl_ops
@@ -192,18 +193,37 @@ COUNTRY_TEMPERATURE_REPORT_TREND_SQL = COUNTRY_TEMPERATURE_TREND_SQL
 
 # --- Parquet conversion with quarantine --------------------------------------
 
-def convert_daily_to_parquet_to(spark: SparkSession, raw: DataFrame, valid_path: str,
-                                quarantine_path: str) -> DataFrame:
-    """Validate raw daily rows once; store valid rows by year and the rest in quarantine.
+# Columns of the stored conversion; rows are partitioned by ``valid``, then ``year``.
+CONVERTED_SCHEMA = StructType([StructField("id", StringType()), StructField("date", StringType()),
+                               StructField("element", StringType()), StructField("value", DoubleType()),
+                               StructField("rejected_value", StringType())]
+                              + [StructField(c, StringType()) for c in daily_source.RAW_COLUMNS[4:]]
+                              + [StructField("obs_date", DateType()), StructField("reason", StringType()),
+                                 StructField("valid", BooleanType()), StructField("year", IntegerType())])
 
-    Both outputs are overwritten, so a rerun replaces them instead of adding
-    rows. Rows are clustered by year before the partitioned write so that
-    each task writes few files.
+
+def convert_daily_to_parquet_to(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Validate raw daily rows and store them in one pass; returns the valid ones as stored.
+
+    ``path/valid=true`` is the table of valid rows, partitioned by year, and
+    ``path/valid=false`` the quarantine, whose rows keep their text and say why they
+    failed. One write replaces both, so a rerun never adds rows and every row is in
+    exactly one of them.
     """
-    classified = daily_source.classify_daily(raw)
-    sinks.write_partitioned_by(daily_source.valid_rows(classified), valid_path, "year")
-    sinks.write_parquet(daily_source.invalid_rows(classified), quarantine_path, mode="overwrite")
-    return read_converted_daily(spark, valid_path)
+    valid = F.col("reason").isNull()
+    stored = (daily_source.classify_daily(raw)
+              .withColumn("rejected_value", F.when(~valid, F.col("value")))
+              .withColumn("value", F.when(valid, F.col("parsed_value")))
+              .withColumn("valid", valid))
+    sinks.write_partitioned_by(stored.select(*CONVERTED_SCHEMA.names), path, "valid", "year")
+    return (spark.read.schema(CONVERTED_SCHEMA).parquet(path).where("valid")
+            .select(*daily_source.PARSED_COLUMNS))
+
+
+def read_quarantined_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that a conversion stored at ``path`` rejected, as they were, with the reason."""
+    names = [F.col("rejected_value").alias("value") if c == "value" else F.col(c) for c in daily_source.RAW_COLUMNS]
+    return spark.read.schema(CONVERTED_SCHEMA).parquet(path).where("not valid").select(*names, "reason")
 
 
 def read_converted_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -214,8 +234,7 @@ def read_converted_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def convert_daily_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Valid daily rows stored as a year-partitioned Parquet table, read back."""
-    out = fresh_output_path(spark, "daily_by_year")
-    return convert_daily_to_parquet_to(spark, tables.daily_raw(spark, root), out, out + "_quarantine")
+    return convert_daily_to_parquet_to(spark, tables.daily_raw(spark, root), fresh_output_path(spark, "daily_by_year"))
 
 
 CONVERT_DAILY_TO_PARQUET_SQL = with_parsed(

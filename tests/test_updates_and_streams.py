@@ -102,14 +102,24 @@ def test_ingest_stream_restart_equals_conversion(spark, data_dir, tmp_path):
     assert diff(quarantine.collect(), daily_source.invalid_rows(classified).collect()) is None
 
 
-def test_conversion_rerun_replaces(spark, data_dir, tmp_path):
-    root = os.path.join(data_dir, "sf0.001")
-    raw = tables.daily_raw(spark, root)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_conversion_rerun_replaces(spark, data_dir, tmp_path, folder):
+    raw = tables.daily_raw(spark, os.path.join(data_dir, folder))
     out = str(tmp_path / "conv")
-    first = jobs.convert_daily_to_parquet_to(spark, raw, out, out + "_q").count()
-    again = jobs.convert_daily_to_parquet_to(spark, raw, out, out + "_q").count()
-    quarantined = spark.read.parquet(out + "_q").count()
-    assert first == again and first + quarantined == raw.count()
+    jobs.convert_daily_to_parquet_to(spark, raw, out)
+    again = jobs.convert_daily_to_parquet_to(spark, raw, out)
+    classified = daily_source.classify_daily(raw)
+    assert diff(again.collect(), daily_source.valid_rows(classified).collect()) is None
+    rejected = jobs.read_quarantined_daily(spark, out)
+    assert diff(rejected.collect(), daily_source.invalid_rows(classified).collect()) is None
+    assert jobs.read_converted_daily(spark, f"{out}/valid=true").count() == again.count()
+
+
+def test_conversion_without_valid_rows(spark, data_dir, tmp_path):
+    raw = tables.daily_raw(spark, os.path.join(data_dir, "sf0.001")).limit(3).withColumn("value", F.lit("oops"))
+    assert jobs.convert_daily_to_parquet_to(spark, raw, str(tmp_path / "bad")).count() == 0
+    assert {r.value for r in jobs.read_quarantined_daily(spark, str(tmp_path / "bad")).collect()} == {"oops"}
+    assert jobs.convert_daily_to_parquet_to(spark, raw.limit(0), str(tmp_path / "none")).count() == 0
 
 
 def test_enriched_stations_round_trip_and_no_overwrite(spark, data_dir, tmp_path):
