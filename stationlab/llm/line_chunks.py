@@ -1,10 +1,9 @@
 """Remove passages of lines that several documents share.
 
-Each text is cut into chunks of lines at places that its own lines choose: a
-chunk ends where a rolling hash over the hashes of the last two lines falls into
-a fixed class. Text put in before a shared passage therefore shifts no boundary
-inside it. A line as long as a paragraph is a chunk of its own. Chunks whose
-hash occurs more than once are compared byte by byte, and all but the first
+The smallest passage is two neighbouring lines, or one line as long as a
+paragraph. A longer shared passage is a row of overlapping pairs, so it is found
+whole wherever it begins and whatever stands around it. Passages whose hash
+occurs more than once are compared byte by byte, and all but the first
 occurrence of each are taken out of their documents.
 """
 
@@ -16,72 +15,72 @@ from pyspark.sql import functions as F
 from ..session import materialize, table_path
 from .common import let
 
-DIVISOR = 3
 LONG_LINE = 250
 
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order: ``chunk`` (its lines) and ``lines`` (how many); joined, they are the text."""
-    def ends_chunk(lines: Column, i: Column) -> Column:
-        def long(line: Column) -> Column:
-            return F.coalesce(F.char_length(line) >= LONG_LINE, F.lit(False))
+def line_passages(text: Column) -> Column:
+    """Every two neighbouring lines and every long line: ``start``, ``lines`` (how many) and their hash ``code``.
 
-        line, after = F.get(lines, i), F.get(lines, i + 1)
-        rolling = F.xxhash64(F.xxhash64(F.get(lines, i - 1)), F.xxhash64(line))
-        return after.isNull() | long(line) | long(after) | (F.pmod(rolling, F.lit(DIVISOR)) == 0)
+    Blank lines do not count as neighbours; those between two lines belong to the pair.
+    """
+    def passage(lines: Column, start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), (end - start + 1).alias("lines"),
+                        F.xxhash64(F.slice(lines, start + 1, end - start + 1)).alias("code"))
 
-    def cut(lines: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ends_chunk(lines, i))
-        return let(ends, lambda e: F.transform(e, lambda end, k: let(
-            end - F.coalesce(F.get(e, k - 1), F.lit(-1)), lambda n: F.struct(
-                F.array_join(F.slice(lines, end - n + 2, n), "\n").alias("chunk"), n.alias("lines")))))
+    def find(lines: Column) -> Column:
+        written = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+        long = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.char_length(F.get(lines, i)) >= LONG_LINE)
+        pairs = let(written, lambda w: F.transform(
+            F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda i, k: passage(lines, i, F.get(w, k + 1))))
+        return F.concat(pairs, F.transform(long, lambda i: passage(lines, i, i)))
 
-    return let(F.split(text, "\n"), cut)
+    return let(F.split(text, "\n"), find)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the chunks that stand elsewhere already, and ``removed_lines``.
+    """``docs`` without the passages that stand elsewhere already, and ``removed_lines``.
 
-    A chunk counts when it has several lines or is one long line. Its first
+    A passage is a run of two or more lines, or one long line. Its first
     occurrence stays: the one in the document with the smallest ``doc_id``, and
-    the first there. A document of which nothing is left has an empty text.
+    the first there. A document of which only blank lines are left has an empty
+    text.
 
     Null and empty texts, and documents without ``doc_id``, stay as they are.
     Rows that repeat a ``doc_id`` count as one document. A column named
     ``removed_lines`` is replaced.
     """
-    def candidates(with_text: bool) -> DataFrame:
-        chunks = F.transform(line_chunks(F.col("text")), lambda c, i: F.struct(
-            i.alias("place"), c["lines"].alias("lines"), F.xxhash64(c["chunk"]).alias("code"),
-            ((c["lines"] > 1) | (F.char_length(c["chunk"]) >= LONG_LINE)).alias("counts"),
-            *([c["chunk"].alias("chunk")] if with_text else [])))
-        return (docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.explode(chunks).alias("c"))
-                .filter("c.counts").select("doc_id", "c.*").drop("counts"))
-
-    codes = (candidates(False).groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("code"))
-    suspects = materialize(candidates(True).join(codes, "code", "left_semi"), "repeated-chunks")
-    # Grouping by the text itself is the comparison of bytes. The result is stored
-    # so that Spark can split a very common chunk when it joins it back.
-    first = materialize(suspects.groupBy("code", "chunk").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "first-chunks")
-    found = suspects.join(first, ["code", "chunk"]).select("doc_id", "place", "lines", "code", "first_id")
-    # Within the first document only later places go.
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
-        "place", "lines", "code", (F.col("doc_id") != F.col("first_id")).alias("elsewhere")))).alias("found"))
-    removed = materialize(by_document.select("doc_id", F.filter("found", lambda c, i: c["elsewhere"] | (
-        F.array_position(F.transform("found", lambda x: x["code"]), c["code"]) <= i)).alias("gone"))
-        .filter(F.size("gone") > 0)
-        .select("doc_id", F.transform("gone", lambda c: c["place"]).alias("__gone"),
-                F.aggregate("gone", F.lit(0).cast("long"), lambda a, c: a + c["lines"]).alias("__lines")),
-        "removed-chunks")
-
-    left = F.array_join(F.transform(
-        F.filter(line_chunks(F.col("text")), lambda c, i: ~F.array_contains("__gone", i)), lambda c: c["chunk"]), "\n")
+    known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    # Codes and suspects are stored so that Spark can split a very common passage in the joins.
+    places = materialize(known.select("doc_id", F.explode(line_passages(F.col("text"))).alias("p"))
+                         .select("doc_id", "p.*"), "passages")
+    codes = materialize(places.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("code"),
+                        "repeated-codes")
+    marked = materialize(places.join(codes, "code", "left_semi").groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "lines", "code")).alias("marked")), "marked-passages")
+    suspects = materialize(
+        known.join(marked, "doc_id")
+        .select("doc_id", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("marked", lambda p: F.struct(
+            p["start"].alias("start"), p["lines"].alias("lines"), p["code"].alias("code"),
+            F.array_join(F.slice(lines, p["start"] + 1, p["lines"]), "\n").alias("passage"))))).alias("p"))
+        .select("doc_id", "p.*"), "repeated-passages")
+    # Grouping by the text itself is the comparison of bytes.
+    first = materialize(suspects.groupBy("code", "passage").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
+        "first-passages")
+    # An occurrence that overlaps the first one is part of it, as in a line that stands three times in a row.
+    again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("lines"))
+    removed = materialize(
+        suspects.join(first, ["code", "passage"]).filter(again).groupBy("doc_id").agg(F.array_distinct(F.flatten(
+            F.collect_set(F.sequence("start", F.col("start") + F.col("lines") - 1)))).alias("__gone")), "removed-lines")
+
+    left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone")), lambda i: F.get(lines, i)), "\n"))
+    left = let(left, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))
     kept = [c for c in docs.columns if c != "removed_lines"]
     return docs.select(*kept).join(removed, "doc_id", "left").select(
         *[F.when(F.col("__gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
           for c in kept],
-        F.coalesce("__lines", F.lit(0).cast("long")).alias("removed_lines"))
+        F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

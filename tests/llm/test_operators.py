@@ -247,6 +247,27 @@ def test_repeated_lines_go_but_for_their_first_place(spark, odd, empty):
     assert line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_every_repeated_run_of_short_lines_goes(spark):
+    draw = random.Random(14)
+
+    def lines(n):
+        return [" ".join(words(draw, 6, 10**6)) for _ in range(n)]
+
+    rows, want = [], {}
+    for i in range(0, 80, 2):
+        shared, own = lines(2 + i % 8), lines(8)
+        shared.insert(1, "")  # paragraphs may be set apart
+        rows += [(i, "\n".join(own[:2] + shared + own[2:4])), (i + 1, "\n".join(own[4:6] + shared + own[6:]))]
+        want |= {i: (rows[-2][1], 0), i + 1: ("\n".join(own[4:]), len(shared))}
+    one, three = lines(2)
+    rows += [(100, f"{one}\n\nx"), (101, f"{one}\n\ny"), (102, "\n".join([three] * 3))]
+    want |= {i: (text, 0) for i, text in rows[-3:]}  # a single short line is no passage
+    rows.append((103, "\n" + rows[0][1] + "\n"))
+    want[103] = ("", len(rows[0][1].split("\n")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.removed_lines) for r in line_chunks.remove_repeated_chunks(docs).collect()} == want
+
+
 # near duplicates
 
 def test_near_duplicates_equal_brute_force(spark, odd, empty, monkeypatch):
