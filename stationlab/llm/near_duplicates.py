@@ -7,8 +7,9 @@ positions are tokens that two sets share with a probability equal to their
 similarity. The join splits the sets recursively: each group draws a few random
 positions and passes a set on to the group of its token at each of them. Groups
 of one are dropped, small groups are compared directly, large ones are split
-again. Independent runs are repeated until a linked pair is missed with a
-probability below the target.
+again, and what is still large after the last split is a cluster as it stands.
+Independent runs are repeated until a linked pair is missed with a probability
+below the target, even if it meets in large groups only.
 
 What comes out of the groups are clusters of likely duplicates. Within a
 cluster, every pair of sets is compared exactly, in blocks of bounded size, so
@@ -42,14 +43,22 @@ CANDIDATE = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / POSITIONS
 SEEDS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Runs after which a pair at the threshold has met in a small group with probability ``recall``.
+def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, splits: int = MAX_DEPTH) -> int:
+    """Runs after which a pair at the threshold has stayed together through all ``splits`` with probability ``recall``.
 
-    A group draws ``1 / similarity`` positions on average, and the pair shares
-    each with probability ``similarity``: it stays together in a Poisson number
-    of groups with mean one.
+    A group draws each position with probability ``1 / (similarity * POSITIONS)``
+    and passes the pair on where its signatures agree. In how many positions they
+    do is the same in every run, so the miss rate is averaged over that number.
     """
-    return math.ceil(math.log(1 - recall) / -1.0)
+    agreeing = np.arange(POSITIONS + 1)
+    share = np.array([math.comb(POSITIONS, m) * similarity ** m * (1 - similarity) ** (POSITIONS - m) for m in agreeing])
+    together = np.ones(POSITIONS + 1)
+    for _ in range(splits):
+        together = 1 - (1 - together / (similarity * POSITIONS)) ** agreeing
+    runs = 1
+    while share @ (1 - together) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +178,8 @@ def likely_links(groups: DataFrame) -> DataFrame:
             return None
         return pa.table({"hi": ids[moved], "lo": ids[lower[moved]]})
 
-    return (groups.repartition("path", "block").sortWithinPartitions("path", "block")
-            .select("path", "block", "doc_id", "signature")
-            .mapInArrow(lambda batches: by_group(batches, ["path", "block"], work), "hi long, lo long"))
+    return (groups.repartition("path").sortWithinPartitions("path").select("path", "doc_id", "signature")
+            .mapInArrow(lambda batches: by_group(batches, ["path"], work), "hi long, lo long"))
 
 
 def candidate_clusters(found: DataFrame) -> DataFrame:
@@ -184,19 +192,17 @@ def candidate_clusters(found: DataFrame) -> DataFrame:
     links = []
     for depth in range(1, MAX_DEPTH + 1):
         passed = materialize(split_groups(members), "paths")
-        sizes = passed.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1)
+        sizes = passed.groupBy("path").agg(
+            F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("lowest")).filter(F.col("size") > 1)
         split = materialize(passed.join(sizes, "path").join(found, "doc_id"), "groups")
-        # What is still large at the last depth shares most of its tokens. It is
-        # compared in blocks, drawn anew for each group, which overlap enough to
-        # connect the members.
-        last = depth == MAX_DEPTH
-        ready = split if last else split.filter(F.col("size") <= GROUP_ROWS)
-        blocks = F.ceil(F.col("size") / GROUP_ROWS)
-        links.append(materialize(likely_links(ready.withColumn(
-            "block", F.pmod(F.xxhash64("path", "doc_id"), blocks))).distinct(), "likely-links"))
+        links.append(materialize(likely_links(split.filter(F.col("size") <= GROUP_ROWS)).distinct(), "likely-links"))
         members = split.filter(F.col("size") > GROUP_ROWS)
-        if last or members.isEmpty():
+        if members.isEmpty():
             break
+    else:
+        # What is still large shares many tokens. Its members form one cluster, in
+        # which every pair is compared, once for all runs.
+        links.append(members.select(F.col("doc_id").alias("hi"), F.col("lowest").alias("lo")).distinct())
     edges = links[0]
     for more in links[1:]:
         edges = edges.union(more)

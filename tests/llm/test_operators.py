@@ -296,6 +296,29 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty, monkeypatch):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 8)  # the template's texts stay in large groups
+    draw = random.Random(15)
+    template, rows = words(draw, 160, 10**6), []
+    for i in range(0, 400, 2):
+        own = template + words(draw, 50, 10**6)
+        rows += [(i, " ".join(own)), (i + 1, " ".join(own + words(draw, 40, 10**6)))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i in range(400)}
+
+
+def test_runs_make_up_for_every_split():
+    draw, splits = np.random.default_rng(16), near_duplicates.MAX_DEPTH
+    agreeing = draw.binomial(near_duplicates.POSITIONS, near_duplicates.SIMILARITY, 50_000)
+    met = np.zeros(len(agreeing), bool)
+    for _ in range(near_duplicates.runs_needed()):
+        groups = np.ones(len(agreeing), int)
+        for _ in range(splits):
+            groups = draw.binomial(groups * agreeing, 1 / (near_duplicates.SIMILARITY * near_duplicates.POSITIONS))
+        met |= groups > 0
+    assert met.mean() > near_duplicates.RECALL - 0.0005
+
+
 # mixing
 
 def test_mixture_meets_its_targets(spark, odd, empty):
