@@ -38,6 +38,10 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens l
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# The vocabulary's added token, whose id follows those of the merged bytes. It is
+# one token wherever it stands in a text.
+END_OF_TEXT = "<|endoftext|>"
+
 # A word with the white space before it. Tokens never reach from a word into
 # the white space after it, so words can be encoded one by one. The four
 # separators are white space to Python but not to the tokenizer.
@@ -55,12 +59,13 @@ class WordIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > MEMO_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        ids = self[word] = np.array(self.encoding.encode(word, allowed_special="all"), "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:

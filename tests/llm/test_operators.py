@@ -38,12 +38,12 @@ def test_packing_round_trip(spark, odd):
 
     draw = random.Random(1)
     texts = ["  two  blanks\n\n next line \x1c. <|endoftext|> it's 12,5 über 你好 \U0001f600 ",
+             "<|endoftext|>", "one<|endoftext|>'s  <|endoftext|>  two \n<|endoftext|><|endoftext|>\n\n <|endoftext| >",
              *(" ".join(words(draw, n)) for n in (1, 5, 40, 300, 301, 900, 5000))]
     docs = spark.createDataFrame(list(enumerate(texts, 10)), "doc_id long, text string").repartition(2).union(
         odd.filter("doc_id < 5").select("doc_id", "text"))
     rows = packing.pack_documents(docs, packing.default_ranks()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in docs.collect():
         pieces = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()
