@@ -338,6 +338,18 @@ def test_mixture_meets_its_targets(spark, odd, empty):
     assert mixing.calibrated(odd).count() == len(ODD) and mixing.calibrated(empty).count() == 0
 
 
+def test_tiny_source_does_not_shrink_the_mixture(spark):
+    draw = random.Random(17)
+    rows = [(i, "x" * draw.randrange(200, 600), draw.choice(["en", "en", "en", "de"]), f"big{i % 2}", None)
+            for i in range(6000)] + [(6000, "x" * 40, "en", "tiny", None)]
+    got = mixing.calibrated(spark.createDataFrame(rows, DOCS), budget=0.5).toPandas()
+    drawn = got.n_tokens * got.probability
+    assert drawn.sum() == pytest.approx(0.5 * got.n_tokens.sum(), rel=1e-3)
+    assert got.probability[got.source == "tiny"].min() == pytest.approx(1)
+    want = mixing.tempered((got.groupby("lang").n_tokens.sum() / got.n_tokens.sum()).to_dict())
+    assert (drawn.groupby(got.lang).sum() / drawn.sum()).to_dict() == pytest.approx(want, abs=2e-3)
+
+
 def test_checksum_matches_ids(spark):
     row = packing.pack_documents(spark.createDataFrame([(1, "some text")], "doc_id long, text string"),
                                  packing.default_ranks()).withColumn("crc", F.crc32("ids")).first()
