@@ -5,8 +5,8 @@ menus, footers, adverts and the like, and link text, gives a line no length.
 The lengths are summed over a sliding window of lines; the text surges where a
 sum rises from nothing and dives where it falls back. The stretch between
 surge and dive that holds most text is the article, along with others of
-comparable length. Where a page marks its article itself, every stretch inside
-the mark belongs to it.
+comparable length and all that lies between them or in the same element. Where
+a page marks its article itself, every line inside the mark belongs to it.
 """
 
 from __future__ import annotations
@@ -37,29 +37,46 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn del em font i img ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = frozenset("nav header footer aside form menu dialog head fieldset".split())
 ARTICLE = frozenset(("article", "main"))
+HIDDEN = re.compile(r"<(?:article|main)\b", re.I)
+# Names count whole: "has-sidebar" says what a layout has, not what it is.
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 BOILERPLATE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"consent|contentinfo|cookies?|copyright|disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|"
-    r"notification|pagination|popup|promo\w*|recommend\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?![a-z])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|cookie|social|user|post)[-_])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus|footer|"
+    r"header|masthead|menu|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|recommend\w*|"
+    r"related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|banner|bar|box|buttons?|container|form|inner|items?|links?|list|menu|nav|posts?|section|slot|"
+    r"unit|widget|wrapper|\d+))?", re.I)
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of text in page order: ``(text, length without link text, inside an article mark)``.
+def is_boilerplate(attributes: str) -> bool:
+    """Whether a class, id or role of an element is the name of boilerplate."""
+    return any(BOILERPLATE_NAME.fullmatch(name) for found in NAMES.findall(attributes) for name in "".join(found).split())
+
+
+def page_lines(html: str, opened: bool = False) -> list[tuple[str, int, bool, int]]:
+    """Lines of text in page order: ``(text, length without link text, inside an article mark, element)``.
+
+    ``element`` numbers the innermost block element around the line, 0 being the
+    page. A linked main heading has its full length. With ``opened``, forms are
+    text, and so are articles inside boilerplate.
 
     Boilerplate lines are there with empty text, so that they part what stands
     around them.
     """
     lines, parts, links = [], [], 0
-    # open elements that matter: (tag, what closing it ends)
-    stack: list[tuple[str, str]] = []
+    # open elements that matter: (tag, what closing it ends, its number, boilerplate suspended by it)
+    stack: list[tuple[str, str, int, int]] = []
+    elements = 0
     depth = {"skip": 0, "article": 0, "link": 0}
+    heading = False
 
     def close_line():
         nonlocal parts, links
         text = " ".join(unescape("".join(parts)).split())
         if text or parts:
-            lines.append((text, max(0, len(text) - links), depth["article"] > 0))
+            inner = next((number for _, _, number, _ in reversed(stack) if number), 0)
+            lines.append((text, max(0, len(text) - links), depth["article"] > 0, inner))
         parts, links = [], 0
 
     def add(text):
@@ -67,7 +84,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if depth["skip"]:
             return
         parts.append(text)
-        if depth["link"]:
+        if depth["link"] and not heading:
             links += len(text.strip())
 
     at = 0
@@ -80,31 +97,36 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             continue
         if tag not in INLINE:
             close_line()
+            heading = tag == "h1" and not closing
         if closing:
-            if any(open_tag == tag for open_tag, _ in stack):
+            if any(entry[0] == tag for entry in stack):
                 while stack:
-                    open_tag, role = stack.pop()
+                    open_tag, role, _, suspended = stack.pop()
+                    depth["skip"] += suspended
                     if role:
                         depth[role] -= 1
                         if role == "skip" and not depth["skip"]:
-                            lines.append(("", 0, depth["article"] > 0))
+                            lines.append(("", 0, depth["article"] > 0, -1))
                     if open_tag == tag:
                         break
             continue
         if tag in VOID or attributes.endswith("/"):
             continue
-        role = ""
+        role, suspended = "", 0
         if tag in ARTICLE:
             role = "article"
-        elif (tag in BOILERPLATE and not (tag == "header" and depth["article"])
-              or tag not in ("html", "body") and "=" in attributes and BOILERPLATE_NAME.search(attributes)):
+            if opened:
+                suspended, depth["skip"] = depth["skip"], 0
+        elif (tag in BOILERPLATE and not (tag == "header" and depth["article"]) and not (tag == "form" and opened)
+              or tag not in ("html", "body", "form" if opened else "") and "=" in attributes and is_boilerplate(attributes)):
             role = "skip"
         elif tag == "a":
             role = "link"
         if role or tag in ("div", "section", "ul", "ol", "table"):
             if role == "skip":
                 close_line()
-            stack.append((tag, role))
+            elements += 1
+            stack.append((tag, role, 0 if role == "link" else elements, suspended))
             if role:
                 depth[role] += 1
     add(html[at:])
@@ -134,15 +156,29 @@ def surges(lengths: list[int], window: int = WINDOW_LINES) -> list[tuple[int, in
 def main_text(html: str | None) -> str:
     """The article of a page: its lines in page order, joined by one space; empty if there is none."""
     lines = page_lines(html or "")
+    if not any(length and inside for _, length, inside, _ in lines):
+        # The article may lie in a form or in an element named like boilerplate.
+        visible = sum(length for _, length, _, _ in lines)
+        if not visible or HIDDEN.search(html or ""):
+            more = page_lines(html or "", opened=True)
+            if sum(length for _, length, inside, _ in more if inside or not visible) > visible:
+                lines = more
     marked = [line for line in lines if line[2]]
-    if any(length for _, length, _ in marked):
-        lines = marked
-    lengths = [length for _, length, _ in lines]
-    stretches = surges(lengths)
-    sizes = [sum(lengths[a:b]) for a, b in stretches]
-    least = 0 if lines is marked else COMPARABLE * max(sizes, default=0)
-    return " ".join(text for (a, b), size in zip(stretches, sizes) if size >= least
-                    for text, _, _ in lines[a:b] if text)
+    if any(length for _, length, _, _ in marked):
+        return " ".join(text for text, _, _, _ in marked if text)
+    stretches = surges([length for _, length, _, _ in lines])
+    if not stretches:
+        return ""
+    sizes = [sum(length for _, length, _, _ in lines[a:b]) for a, b in stretches]
+    long = [stretch for stretch, size in zip(stretches, sizes) if size >= COMPARABLE * max(sizes)]
+    first, last = long[0][0], long[-1][1]
+    # The element that holds the longest line of the longest stretch is the article's own.
+    a, b = stretches[sizes.index(max(sizes))]
+    element = max(lines[a:b], key=lambda line: line[1])[3]
+    if element:
+        own = [i for i, line in enumerate(lines) if line[3] == element]
+        first, last = min(first, own[0]), max(last, own[-1] + 1)
+    return " ".join(text for text, _, _, _ in lines[first:last] if text)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

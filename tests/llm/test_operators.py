@@ -144,6 +144,14 @@ ARTICLE = "<p>First   paragraph &amp; <b>more</b>.</p><p>Second one, rather long
      "<div class='comments'><p>I disagree with all of this, it is a long comment.</p></div><form>Name <input></form>",
      "First paragraph & more. Second one, rather long so that it counts as text. End."),
     ("<article><p>One.</p><div class=\"ad\">Buy</div><p>Two.</p></article>", "One. Two."),
+    (f"<div class='layout has-sidebar'><div><h1><a href='/t'>Title</a></h1>{ARTICLE}</div><div class='sidebar'>side</div></div>",
+     "Title First paragraph & more. Second one, rather long so that it counts as text. End."),
+    ("<div class='widget'><article><h1><a>Title</a></h1><p>Text.</p><div class=ad>Buy</div><p><a>Source</a></p></article></div>",
+     "Title Text. Source"),
+    (f"<form id=page><nav>Home</nav><div>{ARTICLE}</div></form>",
+     "First paragraph & more. Second one, rather long so that it counts as text. End."),
+    (f"<ul><li><a>Menu</a></li></ul><div>{ARTICLE}{'<p><a>Picture</a></p>' * 4}<p>Last.</p></div><div><p><a>Next</a></p></div>",
+     "First paragraph & more. Second one, rather long so that it counts as text. End." + " Picture" * 4 + " Last."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
