@@ -7,10 +7,11 @@ their kernel values with a set of landmark words, whitened by the kernel among
 the landmarks. A linear model on that description is one weight per
 subsequence, so a text of any length is scored by table lookups.
 
-Labels belong to documents, insults to sentences. Every sentence of a clean
-document is a clean example. A toxic document vouches only for the sentence with
-its most suspect word; which one that is follows from how much more often words
-occur in toxic documents at first, and from the model itself in later passes.
+Labels belong to documents, insults to words. Words of clean documents are clean
+examples. A toxic document vouches only for its most suspect word; which one
+that is follows from how much more often words occur in toxic documents at first,
+and from the model itself in later passes. An insult or threat made of several
+ordinary words is not recognised.
 """
 
 from __future__ import annotations
