@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.constants import RAINFALL_CLASSES, TEMPERATURE_ELEMENTS
+from stationlab.operators.observations import drop_flagged_observations
 
 
 def _station_yearly_mean(daily: DataFrame, element: str, name: str) -> DataFrame:
@@ -227,6 +228,26 @@ def station_monthly_anomalies(daily: DataFrame) -> DataFrame:
             .withColumn("tmin_anomaly", F.col("mean_tmin") - F.col("clim_tmin")))
 
 
+def monthly_summaries(daily: DataFrame) -> DataFrame:
+    """Mean TMAX and TMIN, total PRCP and days with each, per station and month.
+
+    Rows that failed a quality check do not count. Repeats within a day are
+    averaged first, so every day weighs the same.
+    """
+    elements = {"TMAX": "tmax", "TMIN": "tmin", "PRCP": "prcp"}
+    days = (drop_flagged_observations(daily)
+            .where(F.col("element").isin(*elements) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+            .groupBy("id", "element", "obs_date").agg(F.avg("value").alias("value")))
+
+    def of(element):
+        return F.when(F.col("element") == element, F.col("value"))
+
+    return (days.groupBy("id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+            .agg(F.avg(of("TMAX")).alias("mean_tmax"), F.avg(of("TMIN")).alias("mean_tmin"),
+                 F.sum(of("PRCP")).alias("total_prcp"),
+                 *[F.count(of(element)).alias(f"{name}_days") for element, name in elements.items()]))
+
+
 def snow_season_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """First and last day with snow on the ground, snow-cover days and total
     snowfall per station and winter season.
@@ -238,8 +259,7 @@ def snow_season_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
     snowfall; only parsed values count.
 
     Rows are first reduced to one per station-day, then joined with the
-    station hemisphere (a bounded lookup, broadcast after a size check) on
-    the map side, and summed per season.
+    station hemisphere and summed per season.
     """
     per_day = (daily.where(F.col("element").isin("SNOW", "SNWD") & F.col("obs_date").isNotNull()
                            & F.col("value").isNotNull())

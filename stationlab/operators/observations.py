@@ -40,6 +40,14 @@ def year_range_filter(lo: int, hi: int, date_col: str = "date") -> Column:
     return (F.col(date_col) >= F.lit(f"{lo:04d}")) & (F.col(date_col) < F.lit(f"{hi + 1:04d}"))
 
 
+def rows_of_years(daily_raw: DataFrame, years: list[int | None]) -> DataFrame:
+    """Rows dated in one of ``years``; None stands for dates without a year."""
+    known, year = [year for year in years if year is not None], observation_year("date")
+    if None in years:
+        return daily_raw.where(year.isNull() | year.isin(known))
+    return daily_raw.where(year.isin(known) & year_range_filter(min(known, default=0), max(known, default=0)))
+
+
 def country_temperatures(daily: DataFrame, code: str) -> DataFrame:
     """One country's TMAX and TMIN rows with their year."""
     return (filter_elements(filter_country(daily, code), TEMPERATURE_ELEMENTS)

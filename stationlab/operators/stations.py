@@ -1,7 +1,7 @@
 """Station metadata: lookups, counts and enrichment.
 
 All inputs are parsed tables (see ``stationlab.sources.fixed_width``). The
-country and state lookups are tiny and are broadcast after a size check,
+country and state lookups have one row per two-letter code and are broadcast,
 so joining them never shuffles the station side.
 """
 

@@ -9,7 +9,9 @@ merge never change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions.columns import observation_date
@@ -19,8 +21,6 @@ KEY = ["id", "date", "element"]
 PAYLOAD = ["value", "measurement_flag", "quality_flag", "source_flag", "observation_time"]
 MESSAGE_COLUMNS = KEY + ["update_id", "published_at", "action"] + PAYLOAD
 
-
-
 def deciding_messages(updates: DataFrame) -> DataFrame:
     """One row per key holding its deciding message.
 
@@ -52,6 +52,32 @@ def apply_daily_updates(daily_raw: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_decisions(daily_raw, deciding_messages(updates))
 
 
+def observation_history(daily_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every observation, valid from ``valid_from`` until just before ``valid_to``.
+
+    Rows of the uncorrected table have a null ``valid_from``, current ones a null
+    ``valid_to``. Of a key's messages with the same time, the one with the largest
+    ``update_id`` counts; redelivered copies count once.
+    """
+    moment = F.max(F.struct("update_id", "action", *PAYLOAD)).alias("m")
+    messages = updates.groupBy(*KEY, "published_at").agg(moment).select(*KEY, "published_at", "m.*")
+    following = F.lead("published_at").over(Window.partitionBy(*KEY).orderBy("published_at"))
+    corrected = (messages.withColumn("valid_to", following).where(F.col("action") != "delete")
+                 .select(*RAW_COLUMNS, "update_id", F.col("published_at").alias("valid_from"), "valid_to"))
+    first = updates.groupBy(*KEY).agg(F.min("published_at").alias("valid_to"))
+    original = daily_raw.select(*RAW_COLUMNS).join(first, KEY, "left").select(
+        *RAW_COLUMNS, F.lit(None).cast("long").alias("update_id"), F.lit(None).cast("timestamp").alias("valid_from"),
+        "valid_to")
+    return original.unionByName(corrected)
+
+
+def daily_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The raw daily table as it stood at ``moment``, corrections of that moment included."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))
+    return history.where(begun & lasting).select(*RAW_COLUMNS)
+
+
 def update_feed_lateness(updates: DataFrame, late_days: int = 30) -> DataFrame:
     """Messages per UTC publication month, how many are late, and the worst lateness.
 

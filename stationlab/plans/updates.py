@@ -52,6 +52,37 @@ where rk = 1
 """
 
 
+def build_observation_history_to(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Store the history of all observations; fails when the path exists."""
+    history = upd_ops.observation_history(tables.daily_raw(spark, root), tables.daily_updates(spark, root))
+    sinks.write_parquet(history, path)
+    return spark.read.parquet(path)
+
+
+def build_observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each observation has had under the correction feed, with the time it was valid.
+
+    ``updates.daily_as_of`` rebuilds the daily table of any moment from it.
+    """
+    return build_observation_history_to(spark, root, fresh_output_path(spark, "observation_history"))
+
+
+BUILD_OBSERVATION_HISTORY_SQL = """
+with m as (
+  select * exclude (valid_to), lead(published_at) over (partition by id, date, element order by published_at) as valid_to
+  from (select *, null as valid_to, row_number() over (partition by id, date, element, published_at
+                                                       order by update_id desc) as rk from daily_updates)
+  where rk = 1),
+f as (select id, date, element, min(published_at) as valid_to from daily_updates group by id, date, element)
+select d.*, cast(null as bigint) as update_id, cast(null as timestamptz) as valid_from, f.valid_to
+from daily d left join f on d.id = f.id and d.date = f.date and d.element = f.element
+union all
+select id, date, element, value, measurement_flag, quality_flag, source_flag, observation_time, update_id,
+       published_at as valid_from, valid_to
+from m where action <> 'delete'
+"""
+
+
 def update_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Messages per publication month, and how many correct days over 30 days old."""
     return upd_ops.update_feed_lateness(tables.daily_updates(spark, root))

@@ -7,10 +7,9 @@ idempotent and order-free: a redelivered message, a batch replayed after a
 restart, or an older message arriving late never changes a newer result.
 
 State versions are committed atomically and numbered by batch id, so a
-replayed batch rewrites the same version. Every micro-batch also commits the
-daily table with the state's decisions applied, under the same number, so a
-stream left running keeps it current. That writes the whole table once per
-batch: give a large table few, large batches.
+replayed batch rewrites the same version. The daily table with the state's
+decisions applied is kept beside it, partitioned by year. Every micro-batch
+replaces the years that its messages name and leaves the files of all others.
 """
 
 from __future__ import annotations
@@ -18,11 +17,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from stationlab.functions.columns import observation_year
 from stationlab.operators import updates as upd_ops
+from stationlab.operators.observations import rows_of_years
 from stationlab.session import MAX_FILE_AGE, fresh_output_path, stream_source, table_path
 from stationlab.sources import sinks, tables
+from stationlab.sources.daily import RAW_DAILY_SCHEMA
 
 STATE_SCHEMA = StructType([f for f in tables.UPDATE_SCHEMA.fields])
 
@@ -45,7 +47,14 @@ def _merge_batch(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths)
         current = read_state(spark, paths.state)
         merged = incoming if current is None else upd_ops.merge_decisions(current, incoming)
         sinks.commit_version(merged.select(*upd_ops.MESSAGE_COLUMNS), paths.state, batch_id + 1)
-        sinks.commit_version(merged_daily(spark, base_daily, paths), paths.daily, batch_id + 1)
+        if not sinks.path_exists(spark, f"{paths.daily}/_SUCCESS"):
+            whole = merged_daily(spark, base_daily, paths).withColumn("year", observation_year("date"))
+            sinks.write_partitioned_by(whole, paths.daily, "year")
+            return
+        years = [row.year for row in batch.select(observation_year("date").alias("year")).distinct().collect()]
+        if years:
+            renewed = merged_daily(spark, base_daily, paths, years).withColumn("year", observation_year("date"))
+            sinks.replace_partitions(renewed, paths.daily, "year", years)
     return merge
 
 
@@ -64,12 +73,21 @@ def start_update_stream(spark: SparkSession, source: str, base_daily: DataFrame,
     return writer.start()
 
 
-def merged_daily(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths) -> DataFrame:
-    """The daily table with the current state applied (merge on read)."""
+def merged_daily(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths,
+                 years: list[int | None] | None = None) -> DataFrame:
+    """The daily table, or chosen years of it, with the current state applied (merge on read)."""
     state = read_state(spark, paths.state)
+    if years is not None:
+        base_daily, state = rows_of_years(base_daily, years), state and rows_of_years(state, years)
     return base_daily if state is None else upd_ops.apply_decisions(base_daily, state)
 
 
+def read_merged_daily(spark: SparkSession, paths: UpdatePaths) -> DataFrame:
+    """The stored daily table as of the last batch."""
+    schema = StructType([*RAW_DAILY_SCHEMA.fields, StructField("year", IntegerType())])
+    return sinks.read_partitions(spark, paths.daily, schema).select(*RAW_DAILY_SCHEMA.names)
+
+
 def run_update_stream(spark: SparkSession, source: str, base_daily: DataFrame, paths: UpdatePaths,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every message file present now, merge, and return the state."""

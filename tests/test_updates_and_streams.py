@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators import updates as upd
-from stationlab.plans import jobs
+from stationlab.operators import climate, updates as upd
+from stationlab.plans import jobs, summaries
 from stationlab.sources import daily as daily_source
 from stationlab.sources import sinks, tables
 from stationlab.streaming import ingest, updates as stream_updates
@@ -77,7 +77,7 @@ def test_update_stream_with_restart_equals_batch(spark, small, tmp_path):
     state = stream_updates.run_update_stream(spark, str(src) + "/*", daily, paths, max_files_per_trigger=1)
     expected = upd.deciding_messages(updates)
     assert diff(state.collect(), expected.select(*state.columns).collect()) is None
-    merged = spark.read.parquet(sinks.latest_version_path(spark, paths.daily))
+    merged = stream_updates.read_merged_daily(spark, paths)
     assert diff(merged.collect(), upd.apply_daily_updates(daily, updates).collect()) is None
 
 
@@ -185,10 +185,62 @@ def test_daily_table_is_current_after_every_batch(spark, small, tmp_path):
     for batch_id in (0, 1, 1):  # the last one is replayed, as after a lost commit entry
         merge(spark.createDataFrame(messages[batch_id::2], tables.UPDATE_SCHEMA), batch_id)
         seen = spark.createDataFrame([m for i in range(batch_id + 1) for m in messages[i::2]], tables.UPDATE_SCHEMA)
-        stored = spark.read.parquet(sinks.latest_version_path(spark, paths.daily))
+        stored = stream_updates.read_merged_daily(spark, paths)
         assert diff(stored.collect(), upd.apply_daily_updates(daily, seen).collect()) is None
 
 
+def _files(folder):
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def test_batch_leaves_files_of_other_years(spark, tmp_path):
+    rows = [(f"S{i}", f"{2010 + i}0301", "TMAX", "5") + (None,) * 4 for i in range(4)] + [("S9", "someday", "TMAX", "5") + (None,) * 4]
+    daily = spark.createDataFrame(rows, daily_source.RAW_DAILY_SCHEMA)
+    paths = stream_updates.UpdatePaths(*(str(tmp_path / n) for n in ("state", "daily", "checkpoint")))
+    merge = stream_updates._merge_batch(spark, daily, paths)
+    batches = [[_msg(1, 1, "insert", ("S1", "20110302", "TMAX"), "10")], [_msg(2, 2, "delete", ("S2", "20120301", "TMAX"), None)],
+               [_msg(3, 3, "update", ("S9", "someday", "TMAX"), "7")], [_msg(4, 4, "insert", ("S2", "20120305", "TMAX"), "10")]]
+    before, seen = {}, []
+    for batch_id, (batch, kept) in enumerate(zip(batches, [0, 4, 4, 4])):
+        merge(spark.createDataFrame(batch, tables.UPDATE_SCHEMA), batch_id)
+        seen += batch
+        want = upd.apply_daily_updates(daily, spark.createDataFrame(seen, tables.UPDATE_SCHEMA))
+        assert diff(stream_updates.read_merged_daily(spark, paths).collect(), want.collect()) is None
+        after = _files(tmp_path / "daily")
+        assert len(before.items() & after.items()) == kept
+        before = after
+
+
+def test_summaries_stay_equal_to_a_rebuild(spark, tmp_path):
+    rows = [(f"S{i % 3}", f"{2010 + i % 4}{1 + i % 2:02}{1 + i % 28:02}", element, str(i)) + (None,) * 4
+            for i in range(200) for element in ("TMAX", "PRCP")]
+    daily = spark.createDataFrame(rows, daily_source.RAW_DAILY_SCHEMA)
+    paths = summaries.SummaryPaths(str(tmp_path / "decisions"), str(tmp_path / "summaries"))
+    gone = [_msg(10 + i, 5, "delete", (r[0], r[1], r[2]), None) for i, r in enumerate(rows) if r[1][:4] == "2013"]
+    batches = [[_msg(1, 1, "insert", ("S7", "20110302", "TMAX"), "10")], [_msg(2, 2, "update", ("S1", "20120301", "TMAX"), "99")],
+               [_msg(2, 2, "update", ("S1", "20120301", "TMAX"), "99")], gone, [_msg(3, 3, "insert", ("S1", "nonsense", "TMAX"), "10")],
+               [_msg(4, 6, "insert", ("S1", "20130101", "TMAX"), "10")]]
+    seen, before = [], {}
+    for batch, changed in zip(batches, [{"2010", "2011", "2012", "2013"}, {"2012"}, {"2012"}, {"2013"}, set(), {"2013"}]):
+        summaries.publish_corrections(spark, daily, spark.createDataFrame(batch, tables.UPDATE_SCHEMA), paths)
+        seen += batch
+        corrected = upd.apply_daily_updates(daily, spark.createDataFrame(seen, tables.UPDATE_SCHEMA))
+        want = climate.monthly_summaries(daily_source.parse_daily(corrected))
+        assert diff(summaries.read_monthly_summaries(spark, paths).collect(), want.collect()) is None
+        after = _files(tmp_path / "summaries")
+        assert {name[5:9] for name, _ in after.items() - before.items()} == changed
+        before = after
+
+
+def test_history_rebuilds_the_table_of_any_moment(spark, small):
+    daily, updates = small
+    history = upd.observation_history(daily, updates).cache()
+    moments = [r[0] for r in updates.select("published_at").distinct().orderBy("published_at").collect()]
+    for moment in (moments[0] - dt.timedelta(1), moments[0], moments[len(moments) // 2], moments[-1]):
+        want = upd.apply_daily_updates(daily, updates.where(F.col("published_at") <= F.lit(moment)))
+        assert diff(upd.daily_as_of(history, moment).collect(), want.collect()) is None
+
+
 def test_large_year_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit(2020).alias("year"))
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
