@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -106,3 +107,22 @@ def materialize(df, name: str):
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """Gives a function like ``materialize`` whose tables are deleted when the block ends.
+
+    Nothing that leaves the block may still read them.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/tables/scratch-{uuid.uuid4().hex}"
+
+    def store(df, name: str):
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    try:
+        yield store
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
