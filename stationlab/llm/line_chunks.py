@@ -1,86 +1,127 @@
 """Remove passages of lines that several documents share.
 
-The smallest passage is two neighbouring lines, or one line as long as a
-paragraph. A longer shared passage is a row of overlapping pairs, so it is found
-whole wherever it begins and whatever stands around it. Passages whose hash
-occurs more than once are compared byte by byte, and all but the first
-occurrence of each are taken out of their documents.
+A rolling hash over the hashes of neighbouring lines cuts every document into
+chunks. The cuts depend on the lines around them alone, so a long shared passage
+falls into the same chunks wherever it stands. What reaches from the last such
+cut to a passage's edge is found by its pairs of neighbouring lines, which the
+rolling hash runs over anyway. Chunks, pairs and very long lines whose hash occurs
+more than once are compared byte by byte, and all but the first occurrence are
+taken out of their documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, table_path
+from ..session import materialize, scratch_tables, table_path
 from .common import let
 
 LONG_LINE = 250
+CHUNK_LINES = 4
+
+# Size of the set of documents that is sent to all tasks: 8 MB, whatever the input.
+SET_BITS = 1 << 26
+
+DOCUMENT = ["doc_id", "__version"]
 
 
 def line_passages(text: Column) -> Column:
-    """Every two neighbouring lines and every long line: ``start``, ``lines`` (how many) and their hash ``code``.
+    """Chunks, pairs of neighbouring lines and long lines: ``start``, ``end`` (line numbers) and their hash ``code``.
 
-    Blank lines do not count as neighbours; those between two lines belong to the pair.
+    Blank lines do not count; those between two lines belong to the passage.
+    ``whole`` marks chunks. Chunks of two lines are left to the pairs.
     """
-    def passage(lines: Column, start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), (end - start + 1).alias("lines"),
-                        F.xxhash64(F.slice(lines, start + 1, end - start + 1)).alias("code"))
+    def passage(first: Column, last: Column, code: Column, whole: bool = False) -> Column:
+        return F.struct(first["at"].alias("start"), last["at"].alias("end"), code.alias("code"), F.lit(whole).alias("whole"))
+
+    def chunks(lines: Column, pairs: Column) -> Column:
+        cuts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda k: F.get(pairs, k - 1)["code"] % CHUNK_LINES == 0)
+        spans = let(cuts, lambda c: F.zip_with(F.concat(F.array(F.lit(0)), c), F.concat(c, F.array(F.size(lines))),
+                                               lambda start, end: F.struct(start.alias("start"), end.alias("end"))))
+        return F.transform(F.filter(spans, lambda s: s["end"] - s["start"] > 2), lambda s: passage(
+            F.get(lines, s["start"]), F.get(lines, s["end"] - 1),
+            F.xxhash64(F.slice(lines, s["start"] + 1, s["end"] - s["start"])["line"]), True))
 
     def find(lines: Column) -> Column:
-        written = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
-        long = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.char_length(F.get(lines, i)) >= LONG_LINE)
-        pairs = let(written, lambda w: F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda i, k: passage(lines, i, F.get(w, k + 1))))
-        return F.concat(pairs, F.transform(long, lambda i: passage(lines, i, i)))
+        pairs = F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), lambda line, k: let(
+            F.get(lines, k + 1), lambda following: passage(line, following, F.xxhash64(line["line"], following["line"]))))
+        long = F.transform(F.filter(lines, lambda line: F.char_length(line["line"]) >= LONG_LINE),
+                           lambda line: passage(line, line, F.xxhash64(line["line"])))
+        return let(pairs, lambda p: F.concat(p, long, F.when(F.size(p) > 1, chunks(lines, p)).otherwise(F.slice(p, 1, 0))))
 
-    return let(F.split(text, "\n"), find)
+    numbered = F.transform(F.split(text, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at")))
+    return let(F.filter(numbered, lambda line: line["line"].rlike(r"\S")), find)
+
+
+def among(docs: DataFrame, some: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: those whose ``doc_id`` may be in ``some``, and those whose is not.
+
+    The ids in ``some`` become bits of a set of fixed size. Only the first part's
+    texts need to be shuffled to meet ``some``.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SET_BITS)) + 1
+    bits = (some.select(F.bitmap_bucket_number(slot).alias("__bucket"), F.bitmap_bit_position(slot).alias("bit"))
+            .repartition("__bucket").groupBy("__bucket").agg(F.bitmap_construct_agg("bit").alias("__bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("__bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "__bucket", "left").withColumn(
+        "__in", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)))
+    return tuple(marked.filter(part).drop("__bucket", "__bits", "__in") for part in (F.col("__in"), ~F.col("__in")))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that stand elsewhere already, and ``removed_lines``.
 
-    A passage is a run of two or more lines, or one long line. Its first
-    occurrence stays: the one in the document with the smallest ``doc_id``, and
-    the first there. A document of which only blank lines are left has an empty
-    text.
+    A passage is a run of two or more lines, or one long line; blank lines within
+    make no difference. Its first occurrence stays: the one in the document with the
+    smallest ``doc_id``, and the first there. A document of which only blank lines
+    are left has an empty text.
 
     Null and empty texts, and documents without ``doc_id``, stay as they are.
-    Rows that repeat a ``doc_id`` count as one document. A column named
-    ``removed_lines`` is replaced.
+    Rows that repeat a document count as one; different texts with one ``doc_id``
+    count as several. A column named ``removed_lines`` is replaced.
     """
-    known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    # Codes and suspects are stored so that Spark can split a very common passage in the joins.
-    places = materialize(known.select("doc_id", F.explode(line_passages(F.col("text"))).alias("p"))
-                         .select("doc_id", "p.*"), "passages")
-    codes = materialize(places.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("code"),
-                        "repeated-codes")
-    marked = materialize(places.join(codes, "code", "left_semi").groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "lines", "code")).alias("marked")), "marked-passages")
-    suspects = materialize(
-        known.join(marked, "doc_id")
-        .select("doc_id", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("marked", lambda p: F.struct(
-            p["start"].alias("start"), p["lines"].alias("lines"), p["code"].alias("code"),
-            F.array_join(F.slice(lines, p["start"] + 1, p["lines"]), "\n").alias("passage"))))).alias("p"))
-        .select("doc_id", "p.*"), "repeated-passages")
-    # Grouping by the text itself is the comparison of bytes.
-    first = materialize(suspects.groupBy("code", "passage").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
-        "first-passages")
-    # An occurrence that overlaps the first one is part of it, as in a line that stands three times in a row.
-    again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("lines"))
-    removed = materialize(
-        suspects.join(first, ["code", "passage"]).filter(again).groupBy("doc_id").agg(F.array_distinct(F.flatten(
-            F.collect_set(F.sequence("start", F.col("start") + F.col("lines") - 1)))).alias("__gone")), "removed-lines")
+    kept = [c for c in docs.columns if c != "removed_lines"]
+    docs = docs.select(*kept, F.xxhash64("text").alias("__version"))
+    texts = docs.filter(F.col("doc_id").isNotNull()).select(*DOCUMENT, "text")
+    with scratch_tables(docs.sparkSession) as store:
+        # Passages are stored so that Spark can split a very common one in the join.
+        places = store(texts.select(*DOCUMENT, F.inline(line_passages(F.col("text")))), "passages")
+        codes = store(places.groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
+                      .filter("n > 1").drop("n"), "repeated-codes")
+        # A chunk that an earlier document has goes as a whole, so pairs within it need no comparison of their own.
+        gone = F.when(F.col("whole") & (F.col("doc_id") != F.col("first_id")), F.col("end"))
+        reach = F.max(gone).over(Window.partitionBy(*DOCUMENT).orderBy("start"))
+        marked = store(places.join(codes, "code").withColumn("reach", reach)
+                       .filter(F.col("whole") | F.col("reach").isNull() | (F.col("end") > F.col("reach")))
+                       .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end", "code")).alias("marked")), "marked")
+        written = F.array_join(F.filter(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start") + 1),
+                                        lambda line: line.rlike(r"\S")), "\n")
+        suspects = store(among(texts, marked)[0].join(marked, DOCUMENT)
+                         .select(*DOCUMENT, F.split("text", "\n").alias("lines"), F.inline("marked"))
+                         .select(*DOCUMENT, "start", "end", "code", written.alias("passage"))
+                         .withColumn("mark", F.md5("passage")), "repeated-passages")
+        # Grouping by the text itself is the comparison of bytes.
+        first = store(suspects.groupBy("code", "mark", "passage").agg(
+            F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1").select("code", "mark", "first"), "first-passages")
+        # An occurrence that overlaps the first one is part of it, as in a line that stands three times in a row.
+        again = (F.struct(*DOCUMENT) != F.struct(*[F.col(f"first.{c}").alias(c) for c in DOCUMENT])) | (
+            F.col("start") > F.col("first.end"))
+        removed = materialize(
+            suspects.drop("passage").join(first, ["code", "mark"]).filter(again).groupBy(*DOCUMENT).agg(F.array_distinct(
+                F.flatten(F.collect_set(F.sequence("start", "end")))).alias("__gone")), "removed-lines")
 
     left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone")), lambda i: F.get(lines, i)), "\n"))
     left = let(left, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))
-    kept = [c for c in docs.columns if c != "removed_lines"]
-    return docs.select(*kept).join(removed, "doc_id", "left").select(
+    changed, same = among(docs, removed)
+    return changed.join(removed, DOCUMENT, "left").select(
         *[F.when(F.col("__gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
           for c in kept],
-        F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("removed_lines"))
+        F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("removed_lines")).union(
+        same.select(*kept, F.lit(0).cast("long").alias("removed_lines")))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -276,6 +276,21 @@ def test_every_repeated_run_of_short_lines_goes(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in line_chunks.remove_repeated_chunks(docs).collect()} == want
 
 
+def test_long_passages_go_as_chunks_and_odd_repeats_keep_their_own_lines(spark):
+    draw = random.Random(18)
+    shared = [" ".join(words(draw, 6, 10**6)) for _ in range(60)]
+    chunks = [[p for p in r.passages if p.whole] for r in spark.createDataFrame(
+        [("\n".join(shared),), ("x\ny\n" + "\n".join(shared) + "\nz",)], "text string").select(
+        line_chunks.line_passages(F.col("text")).alias("passages")).collect()]
+    same = {p.code for p in chunks[0]} & {p.code for p in chunks[1]}
+    assert sum(p.end - p.start + 1 for p in chunks[0] if p.code in same) > 25  # cuts do not depend on the place
+    a, b, c, d = (" ".join(words(draw, 6, 10**6)) for _ in range(4))
+    docs = spark.createDataFrame([(1, f"{a}\n{b}\n{c}"), (2, f"{a}\n \n{b}\n{d}"), (3, f"{c}\n{d}\n{a}\n{b}"), (3, f"{d}\n{c}"),
+                                  (3, f"{d}\n{c}")], "doc_id long, text string")
+    got = sorted(map(tuple, line_chunks.remove_repeated_chunks(docs).collect()))
+    assert got == sorted([(1, f"{a}\n{b}\n{c}", 0), (2, d, 3), (3, f"{c}\n{d}", 2), (3, f"{d}\n{c}", 0), (3, f"{d}\n{c}", 0)])
+
+
 # near duplicates
 
 def test_near_duplicates_equal_brute_force(spark, odd, empty, monkeypatch):
