@@ -31,6 +31,7 @@ from ..session import table_path
 WINDOW = 1024
 POOL_PIECES = 2048
 MEMO_WORDS = 500_000
+LONG_WORD = 1000
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                  "sequence_id long, offset long")
@@ -45,6 +46,7 @@ END_OF_TEXT = "<|endoftext|>"
 # A word with the white space before it. Tokens never reach from a word into
 # the white space after it, so words can be encoded one by one. The four
 # separators are white space to Python but not to the tokenizer.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
@@ -63,11 +65,24 @@ class WordIds(dict):
                                           special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONG_WORD:
+            return self.long_word(word)
         if len(self) > MEMO_WORDS:
             self.clear()
         ids = self[word] = np.array(self.encoding.encode(word, allowed_special="all"), "<u4").tobytes()
         return ids
 
+    def long_word(self, word: str) -> bytes:
+        """Ids of a word after much white space, which the pattern's look-ahead could not pass over.
+
+        White space is one piece, but for its last character before a word.
+        """
+        start = len(word) - len(word.lstrip(WHITE_SPACE))
+        if start < len(word) and not word.startswith(END_OF_TEXT, start):
+            start -= start > 0
+        ids = self.encoding._encode_single_piece(word[:start]) if start else []
+        return np.array(ids + self.encoding.encode(word[start:], allowed_special="all"), "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, WORDS.findall(text)))
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -62,6 +63,17 @@ def test_packing_of_nothing_and_repeats(empty, odd):
     assert packing.pack_documents(odd.filter("doc_id = 5"), packing.default_ranks()).filter("start = 0").count() == 2
 
 
+def test_long_white_space_is_encoded_as_by_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    words = packing.WordIds(packing.read_ranks(packing.default_ranks()))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000, "a" + " " * 2_000_000 + "b", *(f"x{blanks * 900}{end}" for blanks in (" \n", "\n\t ", "\u3000\xa0")
+                                                            for end in ("", "word", "'s", "<|endoftext|> y", "\x1c"))]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_closest_fill_is_optimal():
     draw = random.Random(4)
     for _ in range(200):
@@ -152,11 +164,25 @@ ARTICLE = "<p>First   paragraph &amp; <b>more</b>.</p><p>Second one, rather long
      "First paragraph & more. Second one, rather long so that it counts as text. End."),
     (f"<ul><li><a>Menu</a></li></ul><div>{ARTICLE}{'<p><a>Picture</a></p>' * 4}<p>Last.</p></div><div><p><a>Next</a></p></div>",
      "First paragraph & more. Second one, rather long so that it counts as text. End." + " Picture" * 4 + " Last."),
+    ("<article><p>Text.</p></article><article class='comment'><p>I disagree with all of it, at length.</p></article>", "Text."),
+    ("<main><p>Text.</p><div class='reader-comments'><p>I disagree.</p></div></main>", "Text."),
+    ("<main><h1>Title</h1><article><p>The story itself.</p><article><p>A box.</p></article></article>"
+     "<article><p>Other story</p></article></main>", "Title The story itself. A box."),
+    ("<article><p class=\"a\"\">One.</p><p title=it's>Two.</p><p title='a>b'>Three.</p></article>", "One. Two. Three."),
+    (f"<h1>Head</h1><p>By me</p>{'<p><a>Picture</a></p>' * 5}<div><p>{'Long text. ' * 50}</p></div>",
+     "Head By me" + " Picture" * 5 + " Long text." * 50),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["<a>", "<div>", "<p>", "<a ", "<div class='x", "<b></i>", "<article>", "<!"])
+def test_time_grows_with_unclosed_tags_not_their_square(tag):
+    start = time.process_time()
+    html_text.main_text(f"{tag}text " * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_extraction_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "old"), (1, "u", None, "old")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, "u", ""), (1, "u", "a")]
