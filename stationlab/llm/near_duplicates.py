@@ -11,9 +11,11 @@ again, and what is still large after the last split is a cluster as it stands.
 Independent runs are repeated until a linked pair is missed with a probability
 below the target, even if it meets in large groups only.
 
-What comes out of the groups are clusters of likely duplicates. Within a
-cluster, every pair of sets is compared exactly, in blocks of bounded size, so
-large clusters spread over many tasks and no table of pairs is ever written.
+What comes out of the groups are clusters of likely duplicates. A large cluster is
+first split by rare shingles, since texts that have only a template in common are
+no duplicates. Within a cluster, every pair of sets is compared exactly, in blocks
+of bounded size, so large clusters spread over many tasks and no table of pairs is
+ever written.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ RECALL = 0.999
 POSITIONS = 64
 GROUP_ROWS = 256
 MAX_DEPTH = 4
+# Counters by which shingles are ordered from rare to common: 8 MB, whatever the input.
+COUNTERS = 1 << 20
 # A signature estimates similarity with a deviation of 0.05 at most; four of
 # them below the threshold still make a candidate.
 CANDIDATE = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / POSITIONS)
@@ -209,6 +213,56 @@ def candidate_clusters(found: DataFrame) -> DataFrame:
     return connected_components(edges, "hi", "lo")
 
 
+def split_clusters(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Smaller clusters ``(id, group_id)`` that hold all links between ``members`` (``doc_id``).
+
+    In any fixed order of shingles, two sets that share four fifths of them share one
+    of the first fifth of each. Ordered from rare to common, these seldom belong to a
+    template. Texts that share such a shingle, directly or by way of others, stay
+    together; texts that share none are left out. Counts are kept in a fixed number of
+    counters; shingles that fall on one counter merely look more common.
+    """
+    def sets(batches):
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch.column(1)):
+                codes, ends = shingles(data, offsets)
+                found = [np.unique(codes[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), pa.array(found, pa.binary())],
+                                                 names=["doc_id", "shingles"])
+
+    def tally(batches):
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for codes in batch.column(0):
+                seen[np.frombuffer(codes.as_py(), np.uint64) % COUNTERS] += 1
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], names=["slot", "n"])
+
+    with_sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").select("doc_id", "text")
+                            .mapInArrow(sets, "doc_id long, shingles binary"), "large-clusters")
+    counted = with_sets.select("shingles").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    shared = with_sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def rare(batches):
+        for batch in batches:
+            ids, tokens = [], []
+            for doc_id, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                codes = np.frombuffer(codes, np.uint64)
+                seen = shared.value[codes % COUNTERS]
+                first = np.lexsort((codes, seen))[:len(codes) - math.ceil(SIMILARITY * len(codes) - 1e-9) + 1]
+                first = first[seen[first] > 1]
+                ids.append(np.full(len(first), doc_id, np.int64))
+                tokens.append(codes[first].view(np.int64))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(tokens))],
+                                                 names=["doc_id", "token"])
+
+    links = with_sets.mapInArrow(rare, "doc_id long, token long")
+    return connected_components(links, "doc_id", "token").join(members.withColumnRenamed("doc_id", "id"), "id", "left_semi")
+
+
 def compare_clusters(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Exact links within clusters: ``doc_id``, ``linked`` copies of other texts, and a smaller linked ``doc_id``.
 
@@ -234,6 +288,8 @@ def compare_clusters(docs: DataFrame, members: DataFrame) -> DataFrame:
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def work(group):
+        # Rows that repeat a document carry its number of copies already.
+        group = group.take(np.unique(group.column("doc_id").to_numpy(), return_index=True)[1])
         ids, copies, own = (group.column(c).to_numpy() for c in ("doc_id", "copies", "own"))
         if len(ids) < 2:
             return None
@@ -284,6 +340,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     clusters = materialize(candidate_clusters(found), "clusters")
     sizes = clusters.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    large = materialize(clusters.join(sizes.filter(F.col("size") > GROUP_ROWS), "group_id").select("id", "group_id"), "large")
+    if not large.isEmpty():
+        clusters = clusters.join(large.select("group_id").distinct(), "group_id", "left_anti").select("id", "group_id").union(
+            split_clusters(docs, large.select(F.col("id").alias("doc_id"))))
+        clusters = materialize(clusters, "split-clusters")
+        sizes = clusters.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     members = (clusters.join(sizes, "group_id").withColumnRenamed("id", "doc_id")
                .join(texts.select(F.col("text_id").alias("doc_id"), "copies"), "doc_id"))
     links = materialize(compare_clusters(docs, members), "links")
