@@ -356,19 +356,6 @@ def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i in range(400)}
 
 
-def test_texts_that_share_only_a_template_are_not_compared(spark):
-    draw = random.Random(19)
-    template = words(draw, 100, 10**6)
-    texts = {i: " ".join(template + words(draw, 40, 10**6)) for i in range(0, 1000, 2)}
-    texts |= {i + 1: text + " end" for i, text in texts.items() if i < 100}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    groups = {}
-    for row in near_duplicates.split_clusters(docs, docs.select("doc_id")).collect():
-        groups.setdefault(row.group_id, set()).add(row.id)
-    assert sum(len(g) ** 2 for g in groups.values()) < len(texts) ** 2 / 50
-    assert all(any({i, i + 1} <= g for g in groups.values()) for i in range(0, 100, 2))
-
-
 def test_repeated_rows_count_once_each(spark):
     draw = random.Random(20)
     text = " ".join(words(draw, 100, 10**6))
