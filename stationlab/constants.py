@@ -9,9 +9,6 @@ TEMPERATURE_ELEMENTS = ("TMAX", "TMIN")
 # Quality-flag letters that mark an observation as failing a check.
 QUALITY_FLAGS = ("D", "G", "I", "K", "L", "M", "N", "O", "R", "S", "T", "W", "X", "Z")
 
-# Station network flags as they appear in the station file.
-NETWORK_FLAGS = ("GSN", "HCN", "CRN")
-
 # Earth radius used by the great-circle distance, in kilometres.
 EARTH_RADIUS_KM = 6373.0
 

@@ -112,29 +112,3 @@ def read_countries(spark: SparkSession, path: str) -> DataFrame:
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     return parse_inventory(read_lines(spark, path))
-
-
-def format_fixed_width(df: DataFrame, layout: tuple[Field, ...], decimals: dict[str, int] | None = None) -> DataFrame:
-    """The inverse of slicing: render rows as fixed-width ``line`` text.
-
-    Numbers are right-aligned with the given decimals, text left-aligned,
-    NULL as spaces. Used to export tables in the source's own format.
-    """
-    decimals = decimals or {}
-    parts = []
-    pos = 1
-    for f in layout:
-        if f.start > pos:
-            parts.append(F.lit(" " * (f.start - pos)))
-        width = f.end - f.start + 1
-        c = F.col(f.name)
-        if f.kind == "double":
-            text = F.format_string(f"%{width}.{decimals.get(f.name, 4)}f", c)
-            text = F.lpad(text, width, " ")
-        elif f.kind == "int":
-            text = F.lpad(c.cast("string"), width, " ")
-        else:
-            text = F.rpad(c, width, " ")
-        parts.append(F.coalesce(text, F.lit(" " * width)))
-        pos = f.end + 1
-    return df.select(F.concat(*parts).alias("line"))
