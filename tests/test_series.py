@@ -9,7 +9,7 @@ from statistics import NormalDist, mean, stdev
 import numpy as np
 import pytest
 
-from stationlab.operators import rainfall, series, world
+from stationlab.operators import indices, rainfall, series, world
 from tests.compare import diff
 
 DAY = dt.date(2020, 1, 1)
@@ -185,3 +185,18 @@ def test_zones_are_those_of_the_nearest_centre(spark, different):
     for station, profile in rows:
         away = {z: np.linalg.norm(np.array(profile) - centre) for z, centre in centres.items()}
         assert away[zone[station]] <= 1.01 * min(away.values()) + 1e-9
+
+
+def test_climate_indices_at_the_turn_of_the_year(spark):
+    def day(i):
+        return dt.date(2020, 12, 29) + dt.timedelta(i)
+
+    rain = [20.0, 30.0, 5.0, 40.0, 50.0, 60.0, None, 70.0]  # a wet spell crosses New Year, a missing day ends the next
+    rows = [("A", "PRCP", day(i), v, None) for i, v in enumerate(rain) if v is not None]
+    rows += [("A", "PRCP", day(1), 30.0, None), ("A", "TMIN", day(0), -4.0, None), ("A", "TMIN", day(0), 2.0, None),
+             ("A", "TMAX", day(9), 251.0, None), ("A", "TMAX", day(10), 251.0, "X"), ("B", "TMAX", day(0), -1.0, None),
+             ("C", "PRCP", day(0), -9999.0, None), (None, "TMIN", day(0), 201.0, None)]
+    got = indices.station_climate_indices(spark.createDataFrame(rows, DAILY))
+    want = [("A", 2020, 1, 0, None, None, 30.0, None, 1, 2), ("A", 2021, None, None, 0, 1, 70.0, 185.0, 0, 3),
+            ("B", 2020, None, None, 1, 0, None, None, None, None), (None, 2020, 0, 1, None, None, None, None, None, None)]
+    assert diff(got.collect(), want) is None
