@@ -202,6 +202,15 @@ CONVERTED_SCHEMA = StructType([StructField("id", StringType()), StructField("dat
                                  StructField("valid", BooleanType()), StructField("year", IntegerType())])
 
 
+def converted_rows(raw: DataFrame) -> DataFrame:
+    """Raw daily rows validated and laid out as ``CONVERTED_SCHEMA``; also for streams."""
+    valid = F.col("reason").isNull()
+    return (daily_source.classify_daily(raw)
+            .withColumn("rejected_value", F.when(~valid, F.col("value")))
+            .withColumn("value", F.when(valid, F.col("parsed_value")))
+            .withColumn("valid", valid).select(*CONVERTED_SCHEMA.names))
+
+
 def convert_daily_to_parquet_to(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Validate raw daily rows and store them in one pass; returns the valid ones as stored.
 
@@ -210,14 +219,8 @@ def convert_daily_to_parquet_to(spark: SparkSession, raw: DataFrame, path: str)
     failed. One write replaces both, so a rerun never adds rows and every row is in
     exactly one of them.
     """
-    valid = F.col("reason").isNull()
-    stored = (daily_source.classify_daily(raw)
-              .withColumn("rejected_value", F.when(~valid, F.col("value")))
-              .withColumn("value", F.when(valid, F.col("parsed_value")))
-              .withColumn("valid", valid))
-    sinks.write_partitioned_by(stored.select(*CONVERTED_SCHEMA.names), path, "valid", "year")
-    return (spark.read.schema(CONVERTED_SCHEMA).parquet(path).where("valid")
-            .select(*daily_source.PARSED_COLUMNS))
+    sinks.write_partitioned_by(converted_rows(raw), path, "valid", "year")
+    return read_converted_daily(spark, path)
 
 
 def read_quarantined_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -227,9 +230,8 @@ def read_quarantined_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_converted_daily(spark: SparkSession, path: str) -> DataFrame:
-    """The year-partitioned daily table, with its columns in the parsed order."""
-    return spark.read.parquet(path).select(*daily_source.PARSED_COLUMNS).withColumn(
-        "year", F.col("year").cast("int"))
+    """The valid rows stored at ``path``, with the columns of parsed daily observations."""
+    return spark.read.schema(CONVERTED_SCHEMA).parquet(path).where("valid").select(*daily_source.PARSED_COLUMNS)
 
 
 def convert_daily_to_parquet(spark: SparkSession, root: str) -> DataFrame:

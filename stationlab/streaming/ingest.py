@@ -1,11 +1,12 @@
 """Incremental ingest of daily observation files.
 
-New files are read as a stream with the declared raw schema, validated
-with the same rules as the batch conversion, and appended to the
-year-partitioned table or to the quarantine. Both outputs use Spark's file
-sink, whose commit log together with the query checkpoint gives
-exactly-once output: after a stop and restart the stream resumes at the
-first uncommitted batch, and readers of the table only see committed files.
+New files are read as a stream with the declared raw schema and validated with
+the same rules as the batch conversion. One file sink stores valid rows and
+the quarantine in the conversion's layout, so each file is read once. The sink's commit log
+together with the query checkpoint gives exactly-once output: after a stop and
+restart the stream resumes at the first uncommitted batch, and readers of the
+table only see committed files. Read the table by its root folder, since that
+log does not cover reads of a partition's folder.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlab.plans.jobs import read_converted_daily
+from stationlab.plans import jobs
 from stationlab.session import MAX_FILE_AGE, fresh_output_path, stream_source, table_path
 from stationlab.sources import daily as daily_source
 
 
 @dataclass(frozen=True)
 class IngestPaths:
-    valid: str
-    quarantine: str
-    checkpoints: str
+    table: str
+    checkpoint: str
 
 
 def raw_daily_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -42,45 +43,30 @@ def raw_daily_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 def start_daily_ingest(raw_stream: DataFrame, paths: IngestPaths, available_now: bool = False,
                        processing_time: str | None = None):
-    """Start the valid-row and quarantine streams; returns both running queries."""
-    classified = daily_source.classify_daily(raw_stream)
-    sinks = [
-        (daily_source.valid_rows(classified), paths.valid, ["year"], "valid"),
-        (daily_source.invalid_rows(classified), paths.quarantine, [], "quarantine"),
-    ]
-    queries = []
-    for df, path, partition_by, name in sinks:
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{paths.checkpoints.rstrip('/')}/{name}"))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        queries.append(writer.start(path))
-    return queries
+    """Start the stream that validates arriving rows and appends them to the stored table."""
+    writer = (jobs.converted_rows(raw_stream).hint("rebalance", F.col("valid"), F.col("year"))
+              .writeStream.format("parquet").outputMode("append").partitionBy("valid", "year")
+              .option("checkpointLocation", paths.checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(paths.table)
 
 
 def run_daily_ingest(spark: SparkSession, source: str, paths: IngestPaths,
-                     max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
-    """Process every file present now, then stop; rerunning picks up only new files."""
-    queries = start_daily_ingest(raw_daily_stream(spark, source, max_files_per_trigger, fmt), paths,
-                                 available_now=True)
-    for q in queries:
-        q.awaitTermination()
+                     max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Process every file present now, then stop; returns all valid rows stored so far.
+
+    Running it again picks up only new files. ``jobs.read_quarantined_daily``
+    reads the rejected rows.
+    """
+    start_daily_ingest(raw_daily_stream(spark, source, max_files_per_trigger, fmt), paths,
+                       available_now=True).awaitTermination()
+    return jobs.read_converted_daily(spark, paths.table)
 
 
 def stream_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the daily table's files as a stream and return the stored valid rows."""
     base = fresh_output_path(spark, "daily_ingest")
-    paths = IngestPaths(valid=f"{base}/daily", quarantine=f"{base}/quarantine",
-                        checkpoints=f"{base}/_checkpoints")
-    run_daily_ingest(spark, table_path(root, "daily"), paths)
-    return read_converted_daily(spark, paths.valid)
-
-
-def read_ingested_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
-
-
+    return run_daily_ingest(spark, table_path(root, "daily"), IngestPaths(f"{base}/daily", f"{base}/_checkpoint"))

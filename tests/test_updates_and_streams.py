@@ -89,16 +89,15 @@ def test_ingest_stream_restart_equals_conversion(spark, data_dir, tmp_path):
     random.Random(1).shuffle(rows)
     thirds = [rows[i::3] for i in range(3)]
     base = str(tmp_path / "ingest")
-    paths = ingest.IngestPaths(valid=f"{base}/daily", quarantine=f"{base}/quarantine", checkpoints=f"{base}/ckpt")
+    paths = ingest.IngestPaths(table=f"{base}/daily", checkpoint=f"{base}/ckpt")
     for i, part in enumerate(thirds):
         spark.createDataFrame(part, daily_source.RAW_DAILY_SCHEMA).coalesce(1).write.parquet(str(src / f"b{i}"))
         ingest.run_daily_ingest(spark, str(src) + "/*", paths, max_files_per_trigger=1)
     # Running again with nothing new adds nothing.
-    ingest.run_daily_ingest(spark, str(src) + "/*", paths)
-    got = jobs.read_converted_daily(spark, paths.valid)
+    got = ingest.run_daily_ingest(spark, str(src) + "/*", paths)
     classified = daily_source.classify_daily(raw)
     assert diff(got.collect(), daily_source.valid_rows(classified).collect()) is None
-    quarantine = ingest.read_ingested_quarantine(spark, paths)
+    quarantine = jobs.read_quarantined_daily(spark, paths.table)
     assert diff(quarantine.collect(), daily_source.invalid_rows(classified).collect()) is None
 
 
@@ -112,7 +111,7 @@ def test_conversion_rerun_replaces(spark, data_dir, tmp_path, folder):
     assert diff(again.collect(), daily_source.valid_rows(classified).collect()) is None
     rejected = jobs.read_quarantined_daily(spark, out)
     assert diff(rejected.collect(), daily_source.invalid_rows(classified).collect()) is None
-    assert jobs.read_converted_daily(spark, f"{out}/valid=true").count() == again.count()
+    assert jobs.read_converted_daily(spark, out).count() == again.count()
 
 
 def test_conversion_without_valid_rows(spark, data_dir, tmp_path):
@@ -161,7 +160,7 @@ def test_streams_store_files_with_old_timestamps_once(spark, small, data_dir, tm
     daily, updates = small
     raw = tables.daily_raw(spark, os.path.join(data_dir, "sf0.001")).limit(60).collect()
     base = str(tmp_path / "out")
-    ingest_paths = ingest.IngestPaths(valid=f"{base}/valid", quarantine=f"{base}/bad", checkpoints=f"{base}/c1")
+    ingest_paths = ingest.IngestPaths(table=f"{base}/ingested", checkpoint=f"{base}/c1")
     feed_paths = stream_updates.UpdatePaths(state=f"{base}/state", daily=f"{base}/daily", checkpoint=f"{base}/c2")
     messages = updates.collect()
     for i, days in enumerate((0, 400)):
@@ -172,8 +171,7 @@ def test_streams_store_files_with_old_timestamps_once(spark, small, data_dir, tm
         _aged(feed, days)
         ingest.run_daily_ingest(spark, str(tmp_path / "files") + "/*", ingest_paths)
         state = stream_updates.run_update_stream(spark, str(tmp_path / "feed") + "/*", daily, feed_paths)
-    stored = spark.read.parquet(ingest_paths.valid).count() + spark.read.parquet(ingest_paths.quarantine).count()
-    assert stored == len(raw)
+    assert spark.read.parquet(ingest_paths.table).count() == len(raw)
     assert diff(state.collect(), upd.deciding_messages(updates).select(*state.columns).collect()) is None
 
 
