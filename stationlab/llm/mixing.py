@@ -13,6 +13,7 @@ taken whole and the others are raked to their targets within the budget.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -35,6 +36,11 @@ TOPICS = {
 }
 
 
+def report_rest(moved: float) -> None:
+    logging.getLogger(__name__).warning(
+        "Raking ended after %d passes; the last one still changed a factor by %.3g%%", MAX_PASSES, 100 * moved)
+
+
 def topic_of(topics: dict[str, str] | None = None) -> Column:
     column = F.lit("prose")
     for name, condition in reversed((topics or TOPICS).items()):
@@ -72,7 +78,8 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
     a source's target is its share raised to ``source_power``. By default large
     languages give way to small ones and topics keep their shares. The weighted
     tokens of the drawn documents meet the targets in expectation, or come near
-    them after ``MAX_PASSES`` passes where the corpus cannot meet all. The largest
+    them after ``MAX_PASSES`` passes where the corpus cannot meet all, with a
+    warning that says how much the last pass still changed. The largest
     probability is 1. The draw depends on ``seed`` and ``doc_id`` alone.
 
     The mixture holds at least the share ``budget`` of the corpus's tokens, in
@@ -144,6 +151,9 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
                     factors[axis][name] = new_factor
         if moved < TOLERANCE or not scale:
             break
+    else:
+        if counted:
+            report_rest(moved)
 
     def weight_of(lang: Column, topic: Column) -> Column:
         return lookup(factors[0], lang) * lookup(factors[1], topic)
@@ -200,6 +210,8 @@ def calibrated(docs: DataFrame, seed: int = 11, topics: dict[str, str] | None =
                 table = {k: n * ratio.get(k[axis], 1.0) for k, n in table.items()}
             if moved < TOLERANCE:
                 break
+        else:
+            report_rest(moved)
         factor = bounded_factor()
 
     of_source = sources.select("__source", factor.alias("__factor"))

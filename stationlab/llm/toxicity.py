@@ -99,7 +99,7 @@ def text_scores(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, noth
 
 
 def kernel_rows(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The sparse subsequence vector of each word, scaled to length one."""
+    """The sparse subsequence vector of each word over its kernel length, which counts repeated subsequences singly."""
     data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint32)
     word = np.repeat(np.arange(len(words)), [len(w) for w in words])
     found = list(subsequences(data, word))
