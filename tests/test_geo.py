@@ -70,6 +70,14 @@ def test_nearest_station_matches_brute_force(spark, stations):
         assert got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
 
 
+def test_nearest_station_in_a_crowd(spark):
+    draw = random.Random(6)
+    sites = [(f"S{i}", draw.uniform(0, 0.02), draw.uniform(0, 0.02)) for i in range(300)] + [("far", 50.0, 50.0)]
+    got = geo.nearest_station(spark.createDataFrame(sites, "id string, latitude double, longitude double")).collect()
+    assert {r.id: r.neighbour_id for r in got} == {
+        s[0]: min((haversine(s[1:], t[1:]), t[0]) for t in sites if t is not s)[1] for s in sites}
+
+
 @pytest.mark.parametrize("radius", [1.0, 25.0, 2000.0])
 def test_within_distance_matches_brute_force(spark, stations, radius):
     sites = _clean_sites()
