@@ -7,10 +7,14 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlab.operators import nearby
 from stationlab.operators.graph import connected_components
+from stationlab.session import materialize
 
 HEAVY_RAIN = 100
 
@@ -119,24 +123,65 @@ def rainfall_return_levels(day_values: DataFrame, least: int = 10) -> DataFrame:
         "id", "years", "l.*")
 
 
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` points, the smallest one that chains of the links ``a`` to ``b`` lead to."""
+    label = np.arange(n)
+    while True:
+        apart = label[a] != label[b]
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def storm_events(day_values: DataFrame, neighbours: DataFrame, heavy: float = HEAVY_RAIN) -> DataFrame:
     """Days of heavy rain at stations close in space and time, chained into events.
 
     Two heavy station-days belong together if they are at most a day apart and of
-    the same station or of neighbours.
+    the same station or of neighbours. They are chained within each area and year
+    first. What remains are links between such parts of events that share a station-day.
     """
-    wet = day_values.where(F.col("value") >= heavy).select(
-        "id", "obs_date", "value", F.concat(F.date_format("obs_date", "yyyyMMdd"), "id").alias("place"))
-    reached = wet.select("id", F.col("place").alias("from"), F.explode(F.array(
-        F.col("obs_date"), F.date_add("obs_date", 1))).alias("obs_date"))
-    around = neighbours.select("id", F.col("neighbour_id").alias("other"))
-    there = wet.select(F.col("id").alias("other"), "obs_date", F.col("place").alias("to"))
-    same = reached.withColumn("other", F.col("id")).select("other", "obs_date", "from")
-    links = same.unionByName(reached.join(around, "id").select("other", "obs_date", "from")).join(
-        there, ["other", "obs_date"]).where(F.col("from") != F.col("to"))
-    groups = connected_components(links, "from", "to").withColumnRenamed("id", "place")
+    # The first day of a year is in the year before, too, to meet its last day.
+    years = F.array_distinct(F.array(F.year("obs_date"), F.year(F.date_sub("obs_date", 1))))
+    series = (day_values.where(F.col("value") >= heavy).select("id", "obs_date", "value", F.explode(years).alias("part"))
+              .groupBy("id", "part").agg(F.collect_list(F.struct(F.unix_date("obs_date").alias("at"), "value")).alias("steps")))
+
+    def chain(group: pa.Table) -> pa.Table:
+        row, at, value = nearby.steps(group)
+        order = np.lexsort((pc.rank(group["id"].combine_chunks(), tiebreaker="dense").to_numpy()[row], at))
+        row, at, value = row[order], at[order], value[order]
+        dates, column = np.unique(at, return_inverse=True)
+        # One more column stands for days on which nothing was reported.
+        place = np.full((len(group), len(dates) + 1), -1)
+        place[row, column] = np.arange(len(row))
+        following = np.where(np.diff(dates, append=dates[-1:]) == 1, np.arange(1, len(dates) + 1), len(dates))
+        next_day = place[row, following[column]]
+        links = [np.stack([np.flatnonzero(next_day >= 0), next_day[next_day >= 0]])]
+        for station, others, _ in nearby.neighbourhoods(group):
+            days = np.flatnonzero(place[station, :-1] >= 0)
+            for there in (place[np.ix_(others, days)], place[np.ix_(others, following[days])]):
+                other, day = np.nonzero(there >= 0)
+                links.append(np.stack([place[station, days[day]], there[other, day]]))
+        first = smallest_linked(len(row), *np.concatenate(links, 1))
+        return pa.table({"id": group["id"].take(row), "at": at, "value": value, "own": group["own"].take(row),
+                         "first_id": group["id"].take(row[first]), "first_at": at[first]})
+
+    def place(at: str, station: str) -> Column:
+        return F.concat((F.col(at) + 20_000_000).cast("string"), station)
+
+    chained = nearby.beside_neighbours(series, neighbours, chain,
+                                       "id string, at int, value double, own boolean, first_id string, first_at int")
+    chained = materialize(chained.select("id", "at", "value", "own", place("at", "id").alias("place"),
+                                         place("first_at", "first_id").alias("part")), "storm-parts")
+    shared = chained.groupBy("place").agg(F.min("part").alias("part"), F.max("part").alias("last"), F.collect_set("part").alias("parts"))
+    links = shared.where(F.col("part") < F.col("last")).select("part", F.explode("parts").alias("other"))
+    groups = connected_components(links, "part", "other").withColumnRenamed("id", "part")
     # The smallest place of an event names its first day and the smallest id on it.
-    return (wet.join(groups, "place", "left").withColumn("event", F.coalesce("group_id", "place")).groupBy("event")
-            .agg(F.min("obs_date").alias("start_date"), F.substring("event", 9, 1000).alias("first_id"),
-                 F.max("obs_date").alias("end_date"), F.count_distinct("id").alias("stations"),
-                 F.count(F.lit(1)).alias("station_days"), F.max("value").alias("max_prcp")).drop("event"))
+    return (chained.where("own").dropDuplicates(["place"]).join(groups, "part", "left")
+            .withColumn("event", F.coalesce("group_id", "part")).groupBy("event")
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("id").alias("stations"),
+                 F.count(F.lit(1)).alias("station_days"), F.max("value").alias("max_prcp"))
+            .select(F.date_from_unix_date("first").alias("start_date"), F.substring("event", 9, 1000).alias("first_id"),
+                    F.date_from_unix_date("last").alias("end_date"), "stations", "station_days", "max_prcp"))
