@@ -23,7 +23,7 @@ from stationlab.plans import parsed_sql
 from stationlab.plans.climate import COUNTRY_TEMPERATURE_TREND_SQL
 from stationlab.plans.geo import COUNTRY_STATION_DISTANCES_SQL
 from stationlab.plans.parsed_sql import with_parsed
-from stationlab.session import fresh_output_path
+from stationlab.session import fresh_output_path, materialize
 from stationlab.sources import daily as daily_source
 from stationlab.sources import sinks, tables
 
@@ -66,9 +66,13 @@ from pstations s left join summary m on s.id = m.id
 
 
 def enrich_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Every observation with its station's enriched metadata; unknown stations kept."""
+    """Every observation with its station's enriched metadata; unknown stations kept.
+
+    The stations are stored first. Spark can then split the observations of a station
+    that has very many, which it cannot do while the join's other side is a join itself.
+    """
     summary = inv_ops.inventory_summary(tables.inventory(spark, root))
-    enriched = st_ops.enrich_stations(tables.stations(spark, root), summary)
+    enriched = materialize(st_ops.enrich_stations(tables.stations(spark, root), summary), "enriched-stations")
     return st_ops.enrich_daily(tables.daily(spark, root), enriched)
 
 
