@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.key_sets import among
 from ..session import materialize, scratch_tables, table_path
 from .common import let
 
@@ -54,22 +55,6 @@ def line_passages(text: Column) -> Column:
     return let(F.filter(numbered, lambda line: line["line"].rlike(r"\S")), find)
 
 
-def among(docs: DataFrame, some: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` in two parts: those whose ``doc_id`` may be in ``some``, and those whose is not.
-
-    The ids in ``some`` become bits of a set of fixed size. Only the first part's
-    texts need to be shuffled to meet ``some``.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SET_BITS)) + 1
-    bits = (some.select(F.bitmap_bucket_number(slot).alias("__bucket"), F.bitmap_bit_position(slot).alias("bit"))
-            .repartition("__bucket").groupBy("__bucket").agg(F.bitmap_construct_agg("bit").alias("__bits")))
-    place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substr("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = docs.withColumn("__bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "__bucket", "left").withColumn(
-        "__in", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)))
-    return tuple(marked.filter(part).drop("__bucket", "__bits", "__in") for part in (F.col("__in"), ~F.col("__in")))
-
-
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that stand elsewhere already, and ``removed_lines``.
 
@@ -98,7 +83,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                        .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end", "code")).alias("marked")), "marked")
         written = F.array_join(F.filter(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start") + 1),
                                         lambda line: line.rlike(r"\S")), "\n")
-        suspects = store(among(texts, marked)[0].join(marked, DOCUMENT)
+        suspects = store(among(texts, marked, ["doc_id"], SET_BITS)[0].join(marked, DOCUMENT)
                          .select(*DOCUMENT, F.split("text", "\n").alias("lines"), F.inline("marked"))
                          .select(*DOCUMENT, "start", "end", "code", written.alias("passage"))
                          .withColumn("mark", F.md5("passage")), "repeated-passages")
@@ -116,7 +101,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone")), lambda i: F.get(lines, i)), "\n"))
     left = let(left, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))
-    changed, same = among(docs, removed)
+    changed, same = among(docs, removed, ["doc_id"], SET_BITS)
     return changed.join(removed, DOCUMENT, "left").select(
         *[F.when(F.col("__gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
           for c in kept],

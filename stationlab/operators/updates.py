@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions.columns import observation_date
+from stationlab.operators.key_sets import among
+from stationlab.session import materialize
 from stationlab.sources.daily import RAW_COLUMNS
 
 KEY = ["id", "date", "element"]
@@ -38,18 +40,28 @@ def merge_decisions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return deciding_messages(current.select(*MESSAGE_COLUMNS).unionByName(incoming.select(*MESSAGE_COLUMNS)))
 
 
+def _by_correction(daily_raw: DataFrame, corrected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily rows that may have a key in ``corrected``, and all others, which need no shuffle to meet it.
+
+    The set of keys takes 8 to 16 bits for each, so few rows are in the first part by chance.
+    """
+    bits = 1 << max(20, (8 * corrected.count()).bit_length())
+    return among(daily_raw.select(*RAW_COLUMNS), corrected, KEY, bits)
+
+
 def apply_decisions(daily_raw: DataFrame, decisions: DataFrame) -> DataFrame:
     """Daily rows with each decided key replaced by its message, or removed on delete.
 
-    Keys without a message keep their rows unchanged, repeats included.
+    Keys without a message keep their rows unchanged, repeats included. ``decisions``
+    should be a stored table, since it is read several times.
     """
-    kept = daily_raw.select(*RAW_COLUMNS).join(decisions.select(*KEY), KEY, "left_anti")
+    touched, untouched = _by_correction(daily_raw, decisions)
     replaced = decisions.where(F.col("action") != "delete").select(*RAW_COLUMNS)
-    return kept.unionByName(replaced)
+    return untouched.unionByName(touched.join(decisions.select(*KEY), KEY, "left_anti")).unionByName(replaced)
 
 
 def apply_daily_updates(daily_raw: DataFrame, updates: DataFrame) -> DataFrame:
-    return apply_decisions(daily_raw, deciding_messages(updates))
+    return apply_decisions(daily_raw, materialize(deciding_messages(updates), "deciding-messages"))
 
 
 def observation_history(daily_raw: DataFrame, updates: DataFrame) -> DataFrame:
