@@ -76,8 +76,9 @@ def observation_history(daily_raw: DataFrame, updates: DataFrame) -> DataFrame:
     following = F.lead("published_at").over(Window.partitionBy(*KEY).orderBy("published_at"))
     corrected = (messages.withColumn("valid_to", following).where(F.col("action") != "delete")
                  .select(*RAW_COLUMNS, "update_id", F.col("published_at").alias("valid_from"), "valid_to"))
-    first = updates.groupBy(*KEY).agg(F.min("published_at").alias("valid_to"))
-    original = daily_raw.select(*RAW_COLUMNS).join(first, KEY, "left").select(
+    first = materialize(updates.groupBy(*KEY).agg(F.min("published_at").alias("valid_to")), "first-corrections")
+    touched, untouched = _by_correction(daily_raw, first)
+    original = touched.join(first, KEY, "left").unionByName(untouched, allowMissingColumns=True).select(
         *RAW_COLUMNS, F.lit(None).cast("long").alias("update_id"), F.lit(None).cast("timestamp").alias("valid_from"),
         "valid_to")
     return original.unionByName(corrected)
