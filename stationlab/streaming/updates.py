@@ -10,6 +10,7 @@ State versions are committed atomically and numbered by batch id, so a
 replayed batch rewrites the same version. The daily table with the state's
 decisions applied is kept beside it, partitioned by year. Every micro-batch
 replaces the years that its messages name and leaves the files of all others.
+Only observations that may have been corrected are shuffled.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def read_state(spark: SparkSession, state_root: str) -> DataFrame | None:
 
 
 def _merge_batch(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths):
+    rows = base_daily.count()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = upd_ops.deciding_messages(batch)
         current = read_state(spark, paths.state)
@@ -49,12 +52,12 @@ def _merge_batch(spark: SparkSession, base_daily: DataFrame, paths: UpdatePaths)
         sinks.commit_version(merged.select(*upd_ops.MESSAGE_COLUMNS), paths.state, batch_id + 1)
         if not sinks.path_exists(spark, f"{paths.daily}/_SUCCESS"):
             whole = merged_daily(spark, base_daily, paths).withColumn("year", observation_year("date"))
-            sinks.write_partitioned_by(whole, paths.daily, "year")
+            sinks.write_partitions_in_place(whole, paths.daily, "year", rows)
             return
         years = [row.year for row in batch.select(observation_year("date").alias("year")).distinct().collect()]
         if years:
             renewed = merged_daily(spark, base_daily, paths, years).withColumn("year", observation_year("date"))
-            sinks.replace_partitions(renewed, paths.daily, "year", years)
+            sinks.replace_partitions(renewed, paths.daily, "year", years, rows)
     return merge
 
 

@@ -255,3 +255,17 @@ def test_temperature_report_stores_both_tables(spark, data_dir, tmp_path):
     stations, trend = jobs.country_temperature_report_to(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "r"))
     assert stations.count() > 0 and set(stations.columns) == {"id", "year", "avg_tmax", "avg_tmin"}
     assert trend.count() == stations.select("year").distinct().count()
+
+
+def test_partitions_are_written_without_moving_rows(spark, tmp_path):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    # Each of the three tasks meets all years, and must store its own rows.
+    rows = spark.range(0, 3_000_000, 1, 3).select("id", (2010 + F.col("id") % 3).cast("int").alias("year"))
+    sinks.write_partitions_in_place(rows, str(tmp_path / "t"), "year", 3_000_000)
+    assert spark.conf.get(key) == before
+    for year in (2010, 2011, 2012):
+        files = [spark.read.parquet(str(f)).agg(F.min("id"), F.max("id"), F.count("id")).first()
+                 for f in (tmp_path / "t" / f"year={year}").glob("part-*")]
+        assert sorted(low // 1_000_000 for low, _, _ in files) == [0, 1, 2]
+        assert all(low // 1_000_000 == high // 1_000_000 for low, high, _ in files) and sum(n for _, _, n in files) == 1_000_000
