@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlab.constants import RAINFALL_CLASSES, TEMPERATURE_ELEMENTS
 from stationlab.operators.observations import drop_flagged_observations
+from stationlab.operators.series import days_by_month, known
 
 
 def _station_yearly_mean(daily: DataFrame, element: str, name: str) -> DataFrame:
@@ -235,17 +236,17 @@ def monthly_summaries(daily: DataFrame) -> DataFrame:
     averaged first, so every day weighs the same.
     """
     elements = {"TMAX": "tmax", "TMIN": "tmin", "PRCP": "prcp"}
-    days = (drop_flagged_observations(daily)
-            .where(F.col("element").isin(*elements) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
-            .groupBy("id", "element", "obs_date").agg(F.avg("value").alias("value")))
+    days = days_by_month(known(drop_flagged_observations(daily), *elements))
 
     def of(element):
         return F.when(F.col("element") == element, F.col("value"))
 
-    return (days.groupBy("id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+    return (days.groupBy("id", "month_start")
             .agg(F.avg(of("TMAX")).alias("mean_tmax"), F.avg(of("TMIN")).alias("mean_tmin"),
                  F.sum(of("PRCP")).alias("total_prcp"),
-                 *[F.count(of(element)).alias(f"{name}_days") for element, name in elements.items()]))
+                 *[F.count(of(element)).alias(f"{name}_days") for element, name in elements.items()])
+            .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+            .select("id", "year", "month", "mean_tmax", "mean_tmin", "total_prcp", *[f"{name}_days" for name in elements.values()]))
 
 
 def snow_season_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def among(rows: DataFrame, some: DataFrame, keys: list[str], bits: int) -> tuple[DataFrame, DataFrame]:
+def among(rows: DataFrame, some: DataFrame, keys: list[str], bits: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts: those whose ``keys`` may be in ``some``, and those whose are not.
 
     The keys in ``some`` become bits of a set of fixed size, which all tasks get.
-    Only the first part needs to be shuffled to meet ``some``.
+    Only the first part needs to be shuffled to meet ``some``. By default the set takes
+    8 to 16 bits for each row of ``some``, a stored table, so few rows are in the first part by chance.
     """
+    bits = bits or 1 << max(20, (8 * some.count()).bit_length())
     slot = F.pmod(F.xxhash64(*keys), F.lit(bits)) + 1
     marks = (some.select(F.bitmap_bucket_number(slot).alias("__bucket"), F.bitmap_bit_position(slot).alias("bit"))
              .repartition("__bucket").groupBy("__bucket").agg(F.bitmap_construct_agg("bit").alias("__bits"))

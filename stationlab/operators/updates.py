@@ -41,12 +41,8 @@ def merge_decisions(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _by_correction(daily_raw: DataFrame, corrected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Daily rows that may have a key in ``corrected``, and all others, which need no shuffle to meet it.
-
-    The set of keys takes 8 to 16 bits for each, so few rows are in the first part by chance.
-    """
-    bits = 1 << max(20, (8 * corrected.count()).bit_length())
-    return among(daily_raw.select(*RAW_COLUMNS), corrected, KEY, bits)
+    """Daily rows that may have a key in ``corrected``, and all others, which need no shuffle to meet it."""
+    return among(daily_raw.select(*RAW_COLUMNS), corrected, KEY)
 
 
 def apply_decisions(daily_raw: DataFrame, decisions: DataFrame) -> DataFrame:

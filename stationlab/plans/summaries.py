@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from stationlab.operators import updates as upd_ops
 from stationlab.operators.climate import monthly_summaries
+from stationlab.operators.key_sets import among
 from stationlab.operators.observations import rows_of_years
 from stationlab.plans.parsed_sql import with_parsed
 from stationlab.plans.updates import APPLY_DAILY_UPDATES_SQL
@@ -68,8 +69,8 @@ def publish_corrections(spark: SparkSession, daily_raw: DataFrame, updates: Data
         return
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return (rows_of_years(rows, years).withColumn("touched_month", month)
-                .join(touched, ["id", "touched_month"], "left_semi").drop("touched_month"))
+        perhaps, _ = among(rows_of_years(rows, years).withColumn("touched_month", month), touched, ["id", "touched_month"])
+        return perhaps.join(touched, ["id", "touched_month"], "left_semi").drop("touched_month")
 
     renewed = monthly_summaries(parse_daily(upd_ops.apply_decisions(of_touched(daily_raw), of_touched(decisions))))
     same_month = F.concat(F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month").cast("string"), 2, "0"))

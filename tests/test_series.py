@@ -9,7 +9,7 @@ from statistics import NormalDist, mean, stdev
 import numpy as np
 import pytest
 
-from stationlab.operators import indices, rainfall, series, world
+from stationlab.operators import climate, indices, rainfall, series, world
 from tests.compare import diff
 
 DAY = dt.date(2020, 1, 1)
@@ -200,3 +200,13 @@ def test_climate_indices_at_the_turn_of_the_year(spark):
     want = [("A", 2020, 1, 0, None, None, 30.0, None, 1, 2), ("A", 2021, None, None, 0, 1, 70.0, 185.0, 0, 3),
             ("B", 2020, None, None, 1, 0, None, None, None, None), (None, 2020, 0, 1, None, None, None, None, None, None)]
     assert diff(got.collect(), want) is None
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_monthly_summaries_shuffle_observations_once(spark):
+    days = spark.createDataFrame([("S", "TMAX", dt.date(2020, 1, 1), 5.0, None)],
+                                 "id string, element string, obs_date date, value double, quality_flag string")
+    assert _plan(climate.monthly_summaries(days)).count("Exchange ") == 1
