@@ -210,3 +210,9 @@ def test_monthly_summaries_shuffle_observations_once(spark):
     days = spark.createDataFrame([("S", "TMAX", dt.date(2020, 1, 1), 5.0, None)],
                                  "id string, element string, obs_date date, value double, quality_flag string")
     assert _plan(climate.monthly_summaries(days)).count("Exchange ") == 1
+
+
+def test_days_are_grouped_after_their_shuffle_only(spark):
+    rows = spark.createDataFrame([("S", "PRCP", dt.date(2020, 1, 1), 5.0)], "id string, element string, obs_date date, value double")
+    grouped, shuffle, scan = _plan(series.day_values(rows)).partition("Exchange ")
+    assert shuffle and "Aggregate" in grouped and "Aggregate" not in scan
