@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from stationlab.functions.columns import parse_value
+from stationlab.functions.columns import observation_date, observation_year, parse_value
 from stationlab.sources import daily as daily_source
 from stationlab.sources import fixed_width as fw
 
@@ -110,3 +110,21 @@ def test_invalid_reasons(spark):
 def test_overlong_numbers_are_null(spark):
     rows = spark.createDataFrame([("9" * 400,), ("-" + "9" * 400,), ("12",)], "v string")
     assert [r[0] for r in rows.select(parse_value("v")).collect()] == [None, None, 12.0]
+
+
+def test_dates_and_years_take_digits_only(spark):
+    texts = ["20200229", "20200230", "2020022 ", "2020022T", "2020 229", "202002+9", "+2020229", " 2020229", "2020-1-1", "12.30101",
+             "00000101", "202", "2020", "\u0661\u0662\u0663\u0664", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "d string")
+    found = {r.d: (str(r.day) if r.day else None, r.year) for r in rows.select(
+        "d", observation_date("d").cast("string").alias("day"), observation_year("d").alias("year")).collect()}
+    assert {d: day for d, (day, _) in found.items() if day} == {"20200229": "2020-02-29", "00000101": "0000-01-01"}
+    assert {d for d, (_, year) in found.items() if year is None} == {"+2020229", " 2020229", "12.30101", "202", texts[13], "", None}
+    assert found["00000101"][1] == 0
+
+
+def test_values_too_large_for_a_double(spark):
+    texts = {"9" * 308: float("9" * 308), "9" * 309: None, "-" + "9" * 400: None, "0" * 400 + "7": 7.0, "\t-1.5\r\n": -1.5,
+             "1 2": None, "1e3": None, "12\u2028": None, "\x0012": None, "5d": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert {r.v: r.x for r in rows.select("v", parse_value("v").alias("x")).collect()} == texts

@@ -19,3 +19,13 @@ def test_chosen_years_and_missing_year(spark, tmp_path):
     assert {r.source_flag for r in read_daily_years(spark, str(tmp_path), [2020]).collect()} == {"\\"}
     with pytest.raises(Exception):
         read_daily_years(spark, str(tmp_path), [2019, 2021]).count()
+
+
+def test_filter_on_year_reads_only_its_folder(spark, tmp_path):
+    for year in (2019, 2020):
+        (tmp_path / f"year={year}").mkdir()
+    with gzip.open(tmp_path / "year=2019" / "part.csv.gz", "wt") as out:
+        out.write("S1,20190102,TMAX,12,,,,\n")
+    # Made up for the test: a file that cannot be unpacked.
+    (tmp_path / "year=2020" / "part.csv.gz").write_bytes(b"not gzip")
+    assert [r.id for r in read_daily_years(spark, str(tmp_path)).where("year = 2019").collect()] == ["S1"]
